@@ -62,3 +62,19 @@ def audit_ruleset_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     v2 = precision_recall(confusion_counts(frame, judgments, KEY, LABELLED))
     v1 = precision_recall(confusion_counts(frame, judgments, KEY, LABELLED, new_prefix="alt_"))
     return v1.select(F.lit("v1").alias("rule_set"), "*").unionByName(v2.select(F.lit("v2").alias("rule_set"), "*"))
+
+
+def should_drop_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from reviewer judgments which postings are beyond repair, and
+    predict it for postings nobody judged.
+
+    Features are the outcomes of the cleaning rules on each posting (which
+    rules reject it, which dates are missing, how much a title changes), all
+    computed in one pass; a logistic regression is trained on the judged
+    postings with Spark ML and applied to the rest.
+    """
+    from tablescrub.operators.classifier import posting_features, train_and_predict
+
+    ds, plan = _postings(spark, data_dir)
+    features = posting_features(ds.raw, plan, KEY)
+    return train_and_predict(features, _judgments(spark, data_dir), KEY)
