@@ -39,8 +39,7 @@ DATE_PATTERNS: tuple[str, ...] = (
     "d/M/yyyy",
 )
 
-# Text shape each pattern can read; a value is only handed to the parser for a
-# pattern whose shape it has.
+# Each pattern's text as a regular expression (for the SQL form of the rule).
 PATTERN_SHAPES: dict[str, str] = {
     "yyyy-M-d": r"^\d{4}-\d{1,2}-\d{1,2}$",
     "M/d/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
@@ -69,26 +68,72 @@ def _as_text(c: Column) -> Column:
     return c.cast("string")
 
 
+def _token_shapes(token: str) -> list[str]:
+    """Written shapes one pattern letter run can take (digits as 9, letters as A)."""
+    if token in ("d", "M"):
+        return ["9", "99"]
+    if token in ("dd", "MM"):
+        return ["99"]
+    if token == "yyyy":
+        return ["9999"]
+    if token == "MMM":
+        return ["AAA"]
+    if token == "MMMM":
+        return ["A" * n for n in range(3, 10)]
+    return [token]
+
+
+def _pattern_shapes(pattern: str) -> list[str]:
+    """Every written shape of a date pattern: ``M/d/yyyy`` gives ``9/9/9999``,
+    ``99/9/9999``, ``9/99/9999`` and ``99/99/9999``."""
+    tokens, i = [], 0
+    while i < len(pattern):
+        j = i
+        while j < len(pattern) and pattern[j] == pattern[i] and pattern[i].isalpha():
+            j += 1
+        tokens.append(pattern[i:j] if j > i else pattern[i])
+        i = max(j, i + 1)
+    shapes = [""]
+    for t in tokens:
+        shapes = [a + b for a in shapes for b in _token_shapes(t)]
+    return shapes
+
+
 def prepare_date_text(c: Column) -> Column:
-    """Trim, cut the time part and expand a two-digit ``M/d/yy`` year."""
+    """Trim, cut the time part and expand a two-digit ``M/d/yy`` year.
+
+    The regular expressions only run on text that can need them (a colon
+    for the time part, a short value with a slash for the year)."""
     s = F.btrim(_as_text(c), F.lit(" "))
-    s = F.regexp_replace(s, TIME_PART, "")
-    s = F.regexp_replace(s, SHORT_YEAR_OLD, "${md}19${yy}")
-    return F.regexp_replace(s, SHORT_YEAR_NEW, "${md}20${yy}")
+    s = F.when(F.instr(s, ":") > 0, F.regexp_replace(s, TIME_PART, "")).otherwise(s)
+    short = (F.length(s) <= 8) & (F.instr(s, "/") > 0)
+    expanded = F.regexp_replace(F.regexp_replace(s, SHORT_YEAR_OLD, "${md}19${yy}"), SHORT_YEAR_NEW, "${md}20${yy}")
+    return F.when(short, expanded).otherwise(s)
+
+
+def prepare_date(c: Column) -> Column:
+    """Prepared text and its written shape, as ``struct(text, shape)``: what
+    :func:`parse_prepared` reads."""
+    t = prepare_date_text(c)
+    return F.struct(t.alias("text"), text_shape(t).alias("shape"))
 
 
 def parse_with_pattern(prepared: Column, pattern: str) -> Column:
-    """The date ``pattern`` alone reads from already prepared text, else null."""
-    return F.when(prepared.rlike(PATTERN_SHAPES[pattern]), F.try_to_date(prepared, pattern))
+    """The date ``pattern`` alone reads from a prepared value (see
+    :func:`prepare_date`), else null. The parser is only tried when the
+    value's shape is one the pattern can have (a hash-set lookup)."""
+    return F.when(
+        prepared["shape"].isin(_pattern_shapes(pattern)), F.try_to_date(prepared["text"], pattern)
+    )
 
 
 def parse_prepared(prepared: Column, patterns: tuple[str, ...] = DATE_PATTERNS) -> Column:
-    """Read prepared text (see :func:`prepare_date_text`) with the first
-    pattern that gives a real date; null if none does.
+    """Read a prepared value (:func:`prepare_date`) with the first pattern
+    that gives a real date; null if none does.
 
-    ``prepared`` is referenced once per pattern, so pass a column that was
-    computed in an earlier projection rather than the preparation itself;
-    otherwise the generated code repeats the regular expressions per pattern.
+    ``prepared`` is referenced once per pattern, so pass a column computed in
+    an earlier projection rather than the preparation itself; otherwise the
+    generated code repeats the preparation per pattern.
     """
     return F.coalesce(*[parse_with_pattern(prepared, p) for p in patterns])
 
@@ -102,7 +147,7 @@ def date_from(value: Column, dtype: T.DataType, patterns: tuple[str, ...] = DATE
     """A date from a column of type ``dtype``.
 
     Dates pass as they are and timestamps keep their calendar date. For any
-    other type ``value`` must already be prepared text (:func:`prepare_date_text`).
+    other type ``value`` must already be prepared (:func:`prepare_date`).
     """
     if isinstance(dtype, T.DateType):
         return value
@@ -113,7 +158,7 @@ def date_from(value: Column, dtype: T.DataType, patterns: tuple[str, ...] = DATE
 
 def prepare_for(value: Column, dtype: T.DataType) -> Column:
     """What :func:`date_from` expects for a raw column of type ``dtype``."""
-    return prepare_date_text(value) if needs_text_parse(dtype) else value
+    return prepare_date(value) if needs_text_parse(dtype) else value
 
 
 def in_date_range(d: Column, lo: str = MIN_DATE, hi: str = MAX_DATE) -> Column:

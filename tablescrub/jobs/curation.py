@@ -16,8 +16,12 @@ from tablescrub.operators.titles import canonical_titles, fixpoint
 from tablescrub.session import checkpoint_dir, output_dir
 
 POSTING_KEYS = ("job_id", "posting_type")
-# Latest posting_updated wins (a missing date is the oldest); ties go to the larger posting_id.
-POSTING_VERSION = (F.col("posting_updated").isNotNull(), F.col("posting_updated"), F.col("posting_id"))
+
+
+def posting_version() -> tuple:
+    """Latest posting_updated wins (a missing date is the oldest); ties go to
+    the larger posting_id."""
+    return (F.col("posting_updated").isNotNull(), F.col("posting_updated"), F.col("posting_id"))
 
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
@@ -29,7 +33,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str) -> Dat
     except AnalysisException:
         current = None
     checkpoint_dir(spark)
-    merged = merge_latest(current, batch, POSTING_KEYS, POSTING_VERSION).checkpoint()
+    merged = merge_latest(current, batch, POSTING_KEYS, posting_version()).checkpoint()
     merged.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
 

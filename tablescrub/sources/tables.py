@@ -1,4 +1,10 @@
-"""Named tables stored as Parquet under one folder (``<base>/<name>.parquet``)."""
+"""Named tables stored as Parquet under one folder (``<base>/<name>.parquet``).
+
+Setting ``spark.tablescrub.scanPartitions`` spreads every scanned table
+round-robin over that many tasks. Leave it unset for large inputs, which the
+scan already splits; it helps when a table is one large row group (a single
+task) and the cleaning that follows is CPU-bound.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+SCAN_PARTITIONS_CONF = "spark.tablescrub.scanPartitions"
+
+
 class TableCatalog:
     """Resolves table names to Parquet folders under ``base_dir``."""
 
@@ -18,7 +27,9 @@ class TableCatalog:
 
     def read(self, name: str) -> DataFrame:
         """The table as a DataFrame; a missing table raises ``AnalysisException``."""
-        return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        spread = self.spark.conf.get(SCAN_PARTITIONS_CONF, None)
+        return df.repartition(int(spread)) if spread else df
 
     def try_read(self, name: str) -> DataFrame | None:
         """The table, or None when it does not exist or cannot be read."""
