@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescrub.jobs import common
+from tablescrub.plans import clean_sql as csql
 from tablescrub.operators.rules import V1, V2, DateOptions, RuleSet
 from tablescrub.plans.clean import plan_rules, quarantine_rows, write_cleaned
 from tablescrub.session import output_dir
@@ -106,3 +107,28 @@ def contract_dates_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_dir(spark, "contracts/quarantine")
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) of what the cleaning jobs return.
+CLEAN_PAYROLL_SQL = csql.clean_table_sql("payroll", csql.PAYROLL_COLUMNS, csql.PAYROLL_DATES)
+CLEAN_JOB_POSTINGS_SQL = csql.clean_table_sql(
+    "job_postings", csql.JOB_POSTINGS_COLUMNS, csql.JOB_POSTINGS_DATES, csql.JOB_POSTINGS_OVERRIDES
+)
+CLEAN_SERVICE_REQUESTS_SQL = csql.clean_table_sql(
+    "service_requests", csql.SERVICE_REQUESTS_COLUMNS, csql.SERVICE_REQUESTS_DATES
+)
+CLEAN_INSPECTIONS_SQL = csql.clean_table_sql("inspections", csql.INSPECTIONS_COLUMNS, csql.INSPECTIONS_DATES)
+CLEAN_NONPROFITS_SQL = csql.clean_table_sql(
+    "nonprofits", csql.NONPROFITS_COLUMNS, overrides=csql.NONPROFITS_OVERRIDES
+)
+CLEAN_VENDOR_CONTRACTS_SQL = csql.clean_table_sql(
+    "vendor_contracts", csql.VENDOR_CONTRACTS_COLUMNS, csql.VENDOR_CONTRACTS_DATES
+)
+PAYROLL_CLEAN_V1_SQL = csql.clean_table_sql("payroll", csql.PAYROLL_COLUMNS, csql.PAYROLL_DATES, title="v1")
+CLEAN_PAYROLL_DROP_NULL_DATES_SQL = csql.clean_table_sql(
+    "payroll", csql.PAYROLL_COLUMNS, csql.PAYROLL_DATES, on_null="drop"
+)
+CONTRACT_DATES_QUARANTINE_SQL = (
+    f"SELECT *, CAST(contract_start - contract_end AS INTEGER) AS days FROM ({CLEAN_VENDOR_CONTRACTS_SQL}) "
+    "WHERE contract_start IS NOT NULL AND contract_end IS NOT NULL AND contract_end < contract_start"
+)

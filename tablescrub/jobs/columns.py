@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablescrub.functions import text
 from tablescrub.jobs import common
+from tablescrub.plans import clean_sql as csql
 from tablescrub.operators import rules as ops
 from tablescrub.operators.date_profile import measure_dates
 from tablescrub.operators.rules import V1, V2, qcol
@@ -123,3 +124,55 @@ def name_length_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nonprofit organisation names alone, renamed ``Name``."""
     return ops.project_as(_raw(spark, data_dir, "nonprofits"), "OrganizationName", "Name")
+
+
+# Reference SQL (DuckDB) of what the one-rule jobs return.
+_P, _J, _I, _N = csql.PAYROLL_COLUMNS, csql.JOB_POSTINGS_COLUMNS, csql.INSPECTIONS_COLUMNS, csql.NONPROFITS_COLUMNS
+DATE_STANDARDIZE_SQL = csql.replace_sql(
+    "payroll", _P, {"agency_start_date": f"strftime({csql.date_sql('agency_start_date')}, '%Y-%m-%d')"}
+)
+DATE_CAST_SQL = (
+    "SELECT posting_id, CASE WHEN regexp_full_match(posting_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN TRY_CAST(posting_date AS DATE) END AS posting_date FROM job_postings"
+)
+DATE_RANGE_FILTER_SQL = f"SELECT * FROM inspections WHERE {csql.in_range_sql(csql.date_sql('INSPECTION_DATE'))}"
+DATE_CLEAN_SQL = csql.replace_sql(
+    "job_postings",
+    _J,
+    {"post_until": csql.date_sql("post_until")},
+    f"post_until IS NULL OR {csql.in_range_sql(csql.date_sql('post_until'))}",
+)
+CATEGORY_NORMALIZE_SQL = "SELECT RequestId, LoadedAt, trim(upper(Borough), ' ') AS borough FROM service_requests"
+CATEGORY_FILL_NULL_SQL = csql.replace_sql("nonprofits", _N, {"Borough": "coalesce(Borough, 'UNSPECIFIED')"})
+CATEGORY_ALIAS_SQL = csql.replace_sql(
+    "payroll",
+    _P,
+    {"work_location_borough": "CASE WHEN work_location_borough = 'RICHMOND' THEN 'STATEN ISLAND' ELSE work_location_borough END"},
+)
+CATEGORY_DOMAIN_FILTER_SQL = (
+    "SELECT * FROM inspections WHERE BOROUGH IN ('BROOKLYN', 'MANHATTAN', 'BRONX', 'STATEN ISLAND', 'QUEENS', 'UNSPECIFIED')"
+)
+BOROUGH_CLEAN_SQL = csql.replace_sql(
+    "payroll",
+    _P,
+    {"work_location_borough": csql.borough_value_sql("work_location_borough")},
+    csql.borough_keep_sql(csql.borough_value_sql("work_location_borough")),
+)
+NUMERIC_CAST_SQL = csql.replace_sql("payroll", _P, {"base_salary": csql.number_sql("base_salary")})
+NUMERIC_NONNEGATIVE_FILTER_SQL = f"SELECT * FROM payroll WHERE {csql.number_sql('total_other_pay')} >= 0"
+NUMERIC_CLEAN_SQL = csql.replace_sql(
+    "job_postings",
+    _J,
+    {"salary_range_from": csql.number_sql("salary_range_from")},
+    f"{csql.number_sql('salary_range_from')} >= 0",
+)
+TITLE_CLEAN_V1_SQL = f"SELECT posting_id, {csql.title_v1_sql('business_title')} AS business_title FROM job_postings"
+TITLE_CLEAN_V2_SQL = csql.replace_sql("payroll", _P, {"title_description": csql.title_v2_sql("title_description")})
+NAME_NORMALIZE_SQL = f"SELECT contract_id, {csql.name_norm_sql('vendor_name')} AS vendor_name_norm FROM vendor_contracts"
+NAME_LENGTH_FILTER_SQL = csql.replace_sql(
+    "nonprofits",
+    _N,
+    {"OrganizationName": csql.name_norm_sql("OrganizationName")},
+    f"length({csql.name_norm_sql('OrganizationName')}) <= 61",
+)
+NAME_PROJECT_SQL = "SELECT OrganizationName AS Name FROM nonprofits"
