@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablescrub.functions import text
 from tablescrub.jobs import common
+from tablescrub.plans import clean_sql as csql
 from tablescrub.operators.reference import connected_components, within_edit_distance
 from tablescrub.operators.rules import ReferenceListOptions, build_reference_list
 from tablescrub.session import output_dir
@@ -99,3 +100,26 @@ def nonprofit_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.join(labels, "name_norm", "left").select(
         "name_norm", F.coalesce(F.col("component"), F.col("name_norm")).alias("entity")
     )
+
+
+# Reference SQL (DuckDB) of what the reference-list jobs return.
+_NORM = csql.name_norm_sql("OrganizationName")
+_LIST = f"SELECT {_NORM} AS Name FROM nonprofits WHERE OrganizationName IS NOT NULL AND length({_NORM}) <= 61"
+NONPROFIT_REFERENCE_LIST_SQL = _LIST
+NONPROFIT_REFERENCE_LIST_DISTINCT_SQL = f"SELECT DISTINCT Name FROM ({_LIST})"
+VENDOR_REFERENCE_MATCH_SQL = (
+    f"SELECT contract_id, n AS vendor_name_norm, coalesce(n <> '' AND n IN (SELECT Name FROM ({_LIST})), false) AS matched "
+    f"FROM (SELECT contract_id, {csql.name_norm_sql('vendor_name')} AS n FROM vendor_contracts)"
+)
+VENDOR_FUZZY_MATCH_SQL = (
+    f"WITH ref AS (SELECT DISTINCT Name FROM ({_LIST})), "
+    f"v AS (SELECT contract_id, {csql.name_norm_sql('vendor_name')} AS vendor_name_norm FROM vendor_contracts), "
+    "u AS (SELECT * FROM v WHERE vendor_name_norm <> '' AND vendor_name_norm NOT IN (SELECT Name FROM ref)) "
+    "SELECT contract_id, vendor_name_norm, Name, CAST(levenshtein(vendor_name_norm, Name) AS INTEGER) AS distance "
+    "FROM u, ref WHERE levenshtein(vendor_name_norm, Name) BETWEEN 1 AND 2"
+)
+NONPROFIT_NAME_VARIANTS_SQL = (
+    f"SELECT {_NORM} AS name_norm, CAST(count(DISTINCT OrganizationName) AS BIGINT) AS spellings, "
+    "CAST(count(*) AS BIGINT) AS rows FROM nonprofits WHERE OrganizationName IS NOT NULL GROUP BY 1 "
+    "HAVING count(DISTINCT OrganizationName) >= 2"
+)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablescrub.functions import category as cat
 from tablescrub.functions import numeric
 from tablescrub.jobs import common
+from tablescrub.plans import clean_sql as csql
 from tablescrub.operators.rules import with_dates
 
 
@@ -229,3 +230,87 @@ def borough_from_zip_imputation(spark: SparkSession, data_dir: str) -> DataFrame
     return unknown.join(best, "zip", "left").select(
         "RequestId", "zip", "predicted_borough", "support", "zip_votes"
     )
+
+
+# Reference SQL (DuckDB) of what the reports return.
+_PAY = csql.clean_table_sql("payroll", csql.PAYROLL_COLUMNS, csql.PAYROLL_DATES)
+_JOBS = csql.clean_table_sql(
+    "job_postings", csql.JOB_POSTINGS_COLUMNS, csql.JOB_POSTINGS_DATES, csql.JOB_POSTINGS_OVERRIDES
+)
+_SR = csql.clean_table_sql("service_requests", csql.SERVICE_REQUESTS_COLUMNS, csql.SERVICE_REQUESTS_DATES)
+_INSP = csql.clean_table_sql("inspections", csql.INSPECTIONS_COLUMNS, csql.INSPECTIONS_DATES)
+_FINITE = "CASE WHEN isfinite(base_salary) THEN base_salary END"
+
+BOROUGH_RECORD_COUNTS_SQL = (
+    f"SELECT work_location_borough, CAST(count(*) AS BIGINT) AS records FROM ({_PAY}) GROUP BY work_location_borough"
+)
+PAYROLL_SALARY_BY_AGENCY_YEAR_SQL = (
+    f"SELECT trim(upper(agency_name), ' ') AS agency, fiscal_year, CAST(count(*) AS BIGINT) AS records, "
+    f"avg(CAST({_FINITE} AS DOUBLE)) AS avg_base_salary, max({_FINITE}) AS max_base_salary "
+    f"FROM ({_PAY}) WHERE pay_basis = 'per Annum' GROUP BY 1, 2"
+)
+PAYROLL_OVERTIME_TOP_TITLES_SQL = (
+    "SELECT title_description, total_ot_hours, records, rank FROM ("
+    "SELECT title_description, total_ot_hours, records, "
+    "CAST(rank() OVER (ORDER BY total_ot_hours DESC NULLS LAST) AS INTEGER) AS rank FROM ("
+    "SELECT title_description, sum(CASE WHEN isfinite(ot_hours) THEN CAST(ot_hours AS DOUBLE) END) AS total_ot_hours, "
+    f"CAST(count(*) AS BIGINT) AS records FROM ({_PAY}) WHERE title_description IS NOT NULL GROUP BY 1)) "
+    "WHERE rank <= 20"
+)
+POSTING_DURATION_BY_AGENCY_SQL = (
+    "SELECT agency, CAST(count(*) AS BIGINT) AS postings, avg(CAST(post_until - posting_date AS DOUBLE)) AS avg_days, "
+    f"CAST(max(post_until - posting_date) AS INTEGER) AS max_days FROM ({_JOBS}) "
+    "WHERE posting_date IS NOT NULL AND post_until IS NOT NULL AND post_until >= posting_date GROUP BY agency"
+)
+INSPECTION_RESULTS_BY_MONTH_SQL = (
+    "SELECT BOROUGH, CAST(date_trunc('month', INSPECTION_DATE) AS DATE) AS month, RESULT, "
+    f"CAST(count(*) AS BIGINT) AS inspections FROM ({_INSP}) WHERE INSPECTION_DATE IS NOT NULL GROUP BY 1, 2, 3"
+)
+POSTING_SALARY_RANGE_CHECK_SQL = (
+    "SELECT posting_id, agency, salary_range_from, salary_range_to, salary_frequency "
+    f"FROM ({_JOBS}) WHERE NOT isnan(salary_range_from) AND NOT isnan(salary_range_to) "
+    "AND salary_range_to < salary_range_from"
+)
+SERVICE_REQUESTS_DEDUP_SQL = "SELECT DISTINCT * FROM service_requests"
+SERVICE_REQUESTS_LATE_ROWS_SQL = (
+    "SELECT RequestId, created_date, LoadedAt, CAST(CAST(LoadedAt AS DATE) - created_date AS INTEGER) AS lag_days FROM ("
+    f"SELECT DISTINCT RequestId, {csql.date_sql('CreatedDate')} AS created_date, LoadedAt FROM service_requests) "
+    "WHERE created_date IS NOT NULL AND CAST(LoadedAt AS DATE) - created_date > 30"
+)
+SERVICE_REQUEST_RESOLUTION_DAYS_SQL = (
+    "WITH d AS (SELECT DISTINCT RequestId, ComplaintType, Borough, CAST(ClosedDate - CreatedDate AS INTEGER) AS days "
+    f"FROM ({_SR}) WHERE Status = 'Closed' AND CreatedDate IS NOT NULL AND ClosedDate IS NOT NULL "
+    "AND ClosedDate >= CreatedDate), "
+    "r AS (SELECT *, count(*) OVER (PARTITION BY ComplaintType, Borough) AS n, "
+    "count(*) OVER (PARTITION BY ComplaintType, Borough ORDER BY days RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le "
+    "FROM d) "
+    "SELECT ComplaintType, Borough, CAST(count(*) AS BIGINT) AS requests, avg(CAST(days AS DOUBLE)) AS avg_days, "
+    "CAST(min(CASE WHEN 2 * le >= n THEN days END) AS INTEGER) AS median_days FROM r GROUP BY 1, 2"
+)
+SALARY_OUTLIERS_BY_TITLE_SQL = (
+    f"WITH k AS (SELECT * FROM ({_PAY}) WHERE pay_basis = 'per Annum' AND title_description IS NOT NULL "
+    "AND isfinite(base_salary)), "
+    "s AS (SELECT title_description, avg(CAST(base_salary AS DOUBLE)) AS title_mean, "
+    "stddev_pop(CAST(base_salary AS DOUBLE)) AS title_std FROM k GROUP BY 1 HAVING count(*) >= 30) "
+    "SELECT k.*, s.title_mean, s.title_std, (CAST(k.base_salary AS DOUBLE) - s.title_mean) / s.title_std AS z "
+    "FROM k JOIN s USING (title_description) "
+    "WHERE abs(CAST(k.base_salary AS DOUBLE) - s.title_mean) > 3 * s.title_std"
+)
+INSPECTION_BOROUGH_CODE_MISMATCH_SQL = (
+    "SELECT c.INSPECTION_ID, c.BORO_CODE, r.BOROUGH AS raw_borough, c.BOROUGH AS borough "
+    f"FROM ({_INSP}) c JOIN inspections r USING (INSPECTION_ID) "
+    "WHERE c.BORO_CODE NOT IN (1, 2, 3, 4, 5) OR (c.BOROUGH <> 'UNSPECIFIED' AND c.BOROUGH <> "
+    "CASE c.BORO_CODE WHEN 1 THEN 'MANHATTAN' WHEN 2 THEN 'BRONX' WHEN 3 THEN 'BROOKLYN' "
+    "WHEN 4 THEN 'QUEENS' WHEN 5 THEN 'STATEN ISLAND' END)"
+)
+BOROUGH_FROM_ZIP_IMPUTATION_SQL = (
+    "WITH k AS (SELECT DISTINCT RequestId, Borough, CASE WHEN regexp_full_match(trim(ZipCode, ' '), '[0-9]{5}') "
+    f"THEN trim(ZipCode, ' ') END AS zip FROM ({_SR})), "
+    "v AS (SELECT zip, Borough, count(*) AS votes FROM k WHERE zip IS NOT NULL AND Borough <> 'UNSPECIFIED' "
+    "GROUP BY 1, 2), "
+    "b AS (SELECT zip, Borough AS predicted_borough, votes AS support, sum(votes) OVER (PARTITION BY zip) AS zip_votes, "
+    "row_number() OVER (PARTITION BY zip ORDER BY votes DESC, Borough) AS rn FROM v) "
+    "SELECT k.RequestId, k.zip, b.predicted_borough, CAST(b.support AS BIGINT) AS support, "
+    "CAST(b.zip_votes AS BIGINT) AS zip_votes FROM k LEFT JOIN (SELECT * FROM b WHERE rn = 1) b USING (zip) "
+    "WHERE k.Borough = 'UNSPECIFIED' AND k.zip IS NOT NULL"
+)
