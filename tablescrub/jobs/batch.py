@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescrub.jobs import common
+from tablescrub.plans import clean_sql as csql
 from tablescrub.jobs.profiling import _existing, union_all
 from tablescrub.plans.batch import OUTCOME_SCHEMA, clean_many, clean_many_resumable
 from tablescrub.plans.clean import clean_table
@@ -82,3 +83,40 @@ def csv_roundtrip_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_dir(spark, "csv/job_postings")
     write_csv(postings, path, mode="overwrite")
     return read_csv(spark, path, schema=postings.schema)
+
+
+# Reference SQL (DuckDB) of what the dataset-wide jobs return.
+DATASET_SCAN_BY_ID_SQL = "SELECT * FROM inspections"
+CSV_ROUNDTRIP_JOB_POSTINGS_SQL = "SELECT * FROM job_postings"
+_CLEANED = (
+    ("insp-9q3d", "inspections", csql.clean_table_sql("inspections", csql.INSPECTIONS_COLUMNS, csql.INSPECTIONS_DATES)),
+    ("jbps-4m9x", "job_postings", csql.clean_table_sql(
+        "job_postings", csql.JOB_POSTINGS_COLUMNS, csql.JOB_POSTINGS_DATES, csql.JOB_POSTINGS_OVERRIDES)),
+    ("npor-5t1c", "nonprofits", csql.clean_table_sql("nonprofits", csql.NONPROFITS_COLUMNS, overrides=csql.NONPROFITS_OVERRIDES)),
+    ("pyrl-7k2a", "payroll", csql.clean_table_sql("payroll", csql.PAYROLL_COLUMNS, csql.PAYROLL_DATES)),
+    ("svrq-2b8n", "service_requests", csql.clean_table_sql(
+        "service_requests", csql.SERVICE_REQUESTS_COLUMNS, csql.SERVICE_REQUESTS_DATES)),
+    ("vcon-8h6w", "vendor_contracts", csql.clean_table_sql(
+        "vendor_contracts", csql.VENDOR_CONTRACTS_COLUMNS, csql.VENDOR_CONTRACTS_DATES)),
+)
+CLEAN_ALL_DATASETS_SQL = (
+    " UNION ALL ".join(
+        f"SELECT '{d}' AS dataset_id, '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS rows_in, "
+        f"CAST((SELECT count(*) FROM ({sql})) AS BIGINT) AS rows_out, 'ok' AS status, "
+        "CAST([] AS VARCHAR[]) AS skipped_date_columns"
+        for d, t, sql in _CLEANED
+    )
+    + " UNION ALL SELECT 'trees-3z7y', 'street_trees', NULL, NULL, 'failed', NULL"
+)
+CLEAN_ALL_DATASETS_RESUME_SQL = CLEAN_ALL_DATASETS_SQL
+_BOROUGH_OF = {"inspections": "BOROUGH", "nonprofits": "Borough", "payroll": "work_location_borough", "service_requests": "Borough"}
+_PER_COLUMN = " UNION ALL ".join(
+    f"SELECT '{d}' AS dataset_id, '{_BOROUGH_OF[t]}' AS column_name, {_BOROUGH_OF[t]} AS borough, "
+    f"CAST(count(*) AS BIGINT) AS records FROM ({sql}) GROUP BY 3"
+    for d, t, sql in _CLEANED
+    if t in _BOROUGH_OF
+)
+CROSS_DATASET_BOROUGH_COUNTS_SQL = (
+    f"WITH p AS ({_PER_COLUMN}) SELECT * FROM p UNION ALL "
+    "SELECT 'ALL', 'ALL', borough, CAST(sum(records) AS BIGINT) FROM p GROUP BY borough"
+)

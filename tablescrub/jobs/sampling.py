@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablescrub.jobs import common
+from tablescrub.plans import clean_sql as csql
 from tablescrub.jobs.profiling import _existing, union_all
 from tablescrub.operators.rules import V1, V2, DateOptions, RuleSet
 from tablescrub.operators.sampling import ROW_KEY, draw_sample, plan_sample, with_row_key
@@ -122,3 +123,22 @@ __all__ = [
     "sample_pairs_all_datasets",
     "union_all",
 ]
+
+
+# Reference SQL (DuckDB) of the keyed samples.
+def _keyed_sql(table: str, key: str) -> str:
+    h = f"CAST(('0x' || substr(md5('1:' || CAST({key} AS VARCHAR)), 1, 8)) AS BIGINT)"
+    n = f"(SELECT count(*) FROM {table})"
+    size = f"round(150.0625 / (1 + 149.0625 / {n}))"
+    return f"SELECT * FROM {table} WHERE {n} > 0 AND {h} < {size} / {n} * 4294967296"
+
+
+SAMPLE_KEYED_SQL = _keyed_sql("inspections", "INSPECTION_ID")
+SAMPLE_PAIR_V1_SQL = csql.clean_table_sql(
+    "job_postings", csql.JOB_POSTINGS_COLUMNS, csql.JOB_POSTINGS_DATES, csql.JOB_POSTINGS_OVERRIDES,
+    title="v1", source=_keyed_sql("job_postings", "posting_id"),
+)
+SAMPLE_PAIR_V2_SQL = csql.clean_table_sql(
+    "job_postings", csql.JOB_POSTINGS_COLUMNS, csql.JOB_POSTINGS_DATES, csql.JOB_POSTINGS_OVERRIDES,
+    source=_keyed_sql("job_postings", "posting_id"),
+)
