@@ -106,7 +106,7 @@ CLEAN_ALL_DATASETS_SQL = (
         "CAST([] AS VARCHAR[]) AS skipped_date_columns"
         for d, t, sql in _CLEANED
     )
-    + " UNION ALL SELECT 'trees-3z7y', 'street_trees', NULL, NULL, 'failed', NULL"
+    + " UNION ALL SELECT 'trees-3z7y', 'street_trees', NULL, NULL, 'failed', CAST([] AS VARCHAR[])"
 )
 CLEAN_ALL_DATASETS_RESUME_SQL = CLEAN_ALL_DATASETS_SQL
 _BOROUGH_OF = {"inspections": "BOROUGH", "nonprofits": "Borough", "payroll": "work_location_borough", "service_requests": "Borough"}

@@ -77,7 +77,7 @@ def clean_one(
         plan = plan_rules(raw, spec, rules, date_options)
         counts = write_cleaned(plan, raw, path, mode="overwrite")
     except (AnalysisException, OSError):
-        return Outcome(spec.dataset_id, spec.table_name, None, None, FAILED, None)
+        return Outcome(spec.dataset_id, spec.table_name, None, None, FAILED, [])
     return Outcome(spec.dataset_id, spec.table_name, counts.rows_in, counts.rows_out, OK, sorted(plan.skipped_date_columns))
 
 
