@@ -6,16 +6,16 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablescrub.jobs import common
 from tablescrub.plans import clean_sql as csql
 from tablescrub.jobs.profiling import _existing, union_all
-from tablescrub.plans.batch import OUTCOME_SCHEMA, clean_many, clean_many_resumable
+from tablescrub.plans.batch import OUTCOME_SCHEMA, clean_many, clean_many_resumable, run_concurrently
 from tablescrub.plans.clean import clean_table
 from tablescrub.session import output_dir
 from tablescrub.sources.csv import read_csv, write_csv
 from tablescrub.spec import BOROUGH
-from pyspark.sql import types as T
 
 
 def dataset_scan_by_id(spark: SparkSession, data_dir: str, dataset_id: str = common.INSPECTIONS) -> DataFrame:
@@ -58,8 +58,9 @@ def cross_dataset_borough_counts(spark: SparkSession, data_dir: str) -> DataFram
         ]
     )
     frames = []
-    for s, df in _existing(spark, data_dir):
-        result = clean_table(df, s)
+    existing = list(_existing(spark, data_dir))
+    results = run_concurrently(lambda pair: clean_table(pair[1], pair[0]), existing)
+    for (s, _), result in zip(existing, results):
         for c, k in result.categories.items():
             if k != BOROUGH:
                 continue

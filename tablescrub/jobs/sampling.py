@@ -7,14 +7,15 @@ draw depends on the input layout.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablescrub.jobs import common
-from tablescrub.plans import clean_sql as csql
-from tablescrub.jobs.profiling import _existing, union_all
 from tablescrub.operators.rules import V1, V2, DateOptions, RuleSet
-from tablescrub.operators.sampling import ROW_KEY, draw_sample, plan_sample, with_row_key
+from tablescrub.operators.sampling import draw_sample, plan_sample, with_row_key
+from tablescrub.plans import clean_sql as csql
+from tablescrub.plans.batch import run_concurrently
 from tablescrub.plans.clean import clean_table, write_cleaned
 from tablescrub.session import output_dir
 from tablescrub.spec import DatasetSpec
@@ -97,32 +98,21 @@ def sample_pairs_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes per dataset. Keyed datasets are sampled by key hash; others get a
     row key and an independent sample. A missing table is reported as
     failed and the run goes on."""
-    existing = {s.dataset_id for s, _ in _existing(spark, data_dir)}
     cat_ = common.catalog(spark, data_dir)
-    rows = []
-    for s in common.specs(spark, data_dir):
-        if s.dataset_id not in existing:
-            rows.append((s.dataset_id, None, None, None, None, "failed"))
-            continue
+
+    def one(s: DatasetSpec) -> tuple:
+        raw = cat_.try_read(s.table_name)
+        if raw is None:
+            return (s.dataset_id, None, None, None, None, "failed")
         try:
-            saved, cleaned, n, target = sample_pair(
-                spark, cat_.read(s.table_name), s, V2, s.dataset_id, s.key_column
-            )
-            rows.append((s.dataset_id, n, target, saved.count(), cleaned.count(), "ok"))
-        except Exception:
-            rows.append((s.dataset_id, None, None, None, None, "failed"))
-    return spark.createDataFrame(rows, PAIRS_SCHEMA)
-
-
-__all__ = [
-    "ROW_KEY",
-    "sample_bernoulli",
-    "sample_keyed",
-    "sample_pair_v1",
-    "sample_pair_v2",
-    "sample_pairs_all_datasets",
-    "union_all",
-]
+            saved, cleaned, n, target = sample_pair(spark, raw, s, V2, s.dataset_id, s.key_column)
+            return (s.dataset_id, n, target, saved.count(), cleaned.count(), "ok")
+        except (AnalysisException, OSError):
+            return (s.dataset_id, None, None, None, None, "failed")
+
+    return spark.createDataFrame(run_concurrently(one, common.specs(spark, data_dir)), PAIRS_SCHEMA)
+
+
 
 
 # Reference SQL (DuckDB) of the keyed samples.

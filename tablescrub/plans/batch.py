@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,21 @@ from tablescrub.spec import DatasetSpec
 
 OK = "ok"
 FAILED = "failed"
+# Datasets cleaned at the same time; each is its own set of Spark jobs.
+DEFAULT_PARALLEL = 4
+
+T_in = TypeVar("T_in")
+T_out = TypeVar("T_out")
+
+
+def run_concurrently(fn: Callable[[T_in], T_out], items: Sequence[T_in], max_parallel: int = DEFAULT_PARALLEL) -> list[T_out]:
+    """``fn`` over ``items`` from a few driver threads, results in input
+    order. Spark runs jobs submitted from different threads side by side, so
+    small and mid-sized tables share the cluster instead of queuing."""
+    if max_parallel <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        return list(pool.map(fn, items))
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -88,9 +105,12 @@ def clean_many(
     out_dir: str,
     rules: RuleSet = V2,
     date_options: DateOptions = DateOptions(),
+    max_parallel: int = DEFAULT_PARALLEL,
 ) -> DataFrame:
     """Clean every dataset into ``out_dir/<dataset_id>``; one outcome row each."""
-    outcomes = [clean_one(catalog, s, f"{out_dir}/{s.dataset_id}", rules, date_options) for s in specs]
+    outcomes = run_concurrently(
+        lambda s: clean_one(catalog, s, f"{out_dir}/{s.dataset_id}", rules, date_options), list(specs), max_parallel
+    )
     return spark.createDataFrame([o.as_tuple() for o in outcomes], OUTCOME_SCHEMA)
 
 
@@ -114,6 +134,7 @@ def clean_many_resumable(
     run_dir: str,
     rules: RuleSet = V2,
     date_options: DateOptions = DateOptions(),
+    max_parallel: int = DEFAULT_PARALLEL,
 ) -> DataFrame:
     """Like :func:`clean_many`, but safe to stop and restart.
 
@@ -126,13 +147,14 @@ def clean_many_resumable(
     done_dir = f"{run_dir}/_done"
     finished = finished_datasets(spark, done_dir)
     attempt = uuid.uuid4().hex
-    for s in specs:
-        if s.dataset_id in finished:
-            continue
+
+    def finish(s: DatasetSpec) -> None:
         path = f"{run_dir}/tables/{s.dataset_id}"
         o = clean_one(catalog, s, path, rules, date_options)
         record = o.as_tuple() + (attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), path)
         spark.createDataFrame([record], RECORD_SCHEMA).coalesce(1).write.mode("overwrite").json(
             f"{done_dir}/{s.dataset_id}"
         )
+
+    run_concurrently(finish, [s for s in specs if s.dataset_id not in finished], max_parallel)
     return _records(spark, done_dir)
