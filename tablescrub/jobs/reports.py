@@ -17,6 +17,7 @@ from tablescrub.functions import numeric
 from tablescrub.jobs import common
 from tablescrub.plans import clean_sql as csql
 from tablescrub.operators.rules import with_dates
+from tablescrub.plans.clean import evaluate, plan_rules
 
 
 def _cleaned(spark: SparkSession, data_dir: str, dataset_id: str) -> DataFrame:
@@ -166,14 +167,16 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def inspection_borough_code_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned inspections whose borough name disagrees with their numeric
-    borough code, or whose code is not a borough."""
-    raw = common.load_dataset(spark, data_dir, common.INSPECTIONS).raw
-    cleaned = _cleaned(spark, data_dir, common.INSPECTIONS)
+    borough code, or whose code is not a borough. Raw and cleaned borough
+    come out of the same evaluation of the rules, so no join is needed."""
+    ds = common.load_dataset(spark, data_dir, common.INSPECTIONS)
+    ev = evaluate(ds.raw, plan_rules(ds.raw, ds.spec), keep_raw=True)
+    borough = ev.values.get("BOROUGH", F.col("BOROUGH"))
+    raw_borough = ev.raws.get("BOROUGH", F.col("BOROUGH"))
     name = cat.code_to_name(F.col("BORO_CODE"))
-    bad = name.isNull() | ((F.col("BOROUGH") != F.lit(cat.UNSPECIFIED)) & (F.col("BOROUGH") != name))
-    flagged = cleaned.filter(bad).select("INSPECTION_ID", "BORO_CODE", F.col("BOROUGH").alias("borough"))
-    return flagged.join(raw.select("INSPECTION_ID", F.col("BOROUGH").alias("raw_borough")), "INSPECTION_ID").select(
-        "INSPECTION_ID", "BORO_CODE", "raw_borough", "borough"
+    bad = name.isNull() | ((borough != F.lit(cat.UNSPECIFIED)) & (borough != name))
+    return ev.frame.where(ev.keep_all() & bad).select(
+        "INSPECTION_ID", "BORO_CODE", raw_borough.alias("raw_borough"), borough.alias("borough")
     )
 
 
