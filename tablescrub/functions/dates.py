@@ -99,23 +99,38 @@ def _pattern_shapes(pattern: str) -> list[str]:
     return shapes
 
 
-def prepare_date_text(c: Column) -> Column:
-    """Trim, cut the time part and expand a two-digit ``M/d/yy`` year.
-
-    The regular expressions only run on text that can need them (a colon
-    for the time part, a short value with a slash for the year)."""
+def cut_time(c: Column) -> Column:
+    """Trimmed text with any time part cut off (only text with a colon can
+    have one, so the regular expression runs only there)."""
     s = F.btrim(_as_text(c), F.lit(" "))
-    s = F.when(F.instr(s, ":") > 0, F.regexp_replace(s, TIME_PART, "")).otherwise(s)
+    return F.when(F.instr(s, ":") > 0, F.regexp_replace(s, TIME_PART, "")).otherwise(s)
+
+
+def expand_short_year(s: Column) -> Column:
+    """``M/d/yy`` with its year written in full; other text unchanged. Pass
+    the output of :func:`cut_time` computed in an earlier projection."""
     short = (F.length(s) <= 8) & (F.instr(s, "/") > 0)
     expanded = F.regexp_replace(F.regexp_replace(s, SHORT_YEAR_OLD, "${md}19${yy}"), SHORT_YEAR_NEW, "${md}20${yy}")
     return F.when(short, expanded).otherwise(s)
 
 
-def prepare_date(c: Column) -> Column:
+def prepare_date_text(c: Column) -> Column:
+    """Trim, cut the time part and expand a two-digit ``M/d/yy`` year, in one
+    expression; :func:`prepare_stages` is the staged form used in plans."""
+    return expand_short_year(cut_time(c))
+
+
+def with_shape(prepared_text: Column) -> Column:
     """Prepared text and its written shape, as ``struct(text, shape)``: what
-    :func:`parse_prepared` reads."""
-    t = prepare_date_text(c)
-    return F.struct(t.alias("text"), text_shape(t).alias("shape"))
+    :func:`parse_prepared` reads. Pass a column computed in an earlier
+    projection, so the preparation is not repeated for the shape."""
+    return F.struct(prepared_text.alias("text"), text_shape(prepared_text).alias("shape"))
+
+
+def prepare_date(c: Column) -> Column:
+    """Preparation and shape in one expression (the preparation is evaluated
+    twice); :func:`prepare_stages` is the staged form used in plans."""
+    return with_shape(prepare_date_text(c))
 
 
 def parse_with_pattern(prepared: Column, pattern: str) -> Column:
@@ -156,9 +171,14 @@ def date_from(value: Column, dtype: T.DataType, patterns: tuple[str, ...] = DATE
     return parse_prepared(value, patterns)
 
 
-def prepare_for(value: Column, dtype: T.DataType) -> Column:
-    """What :func:`date_from` expects for a raw column of type ``dtype``."""
-    return prepare_date(value) if needs_text_parse(dtype) else value
+def prepare_stages(dtype: T.DataType) -> tuple:
+    """The projections that turn a raw column of type ``dtype`` into what
+    :func:`date_from` expects, one function per projection: trimmed text
+    without its time part, then the year expanded, then the text with its
+    shape. Each stage reads the
+    previous stage's output column, so no preparation is computed twice.
+    Dates and timestamps need none."""
+    return (cut_time, expand_short_year, with_shape) if needs_text_parse(dtype) else ()
 
 
 def in_date_range(d: Column, lo: str = MIN_DATE, hi: str = MAX_DATE) -> Column:

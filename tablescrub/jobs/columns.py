@@ -44,9 +44,9 @@ def clean_dates(df: DataFrame, c: str, on_null: str = "keep", min_parse_rate: fl
     if min_parse_rate is not None and not measure_dates(df, [c])[c].cleanable(min_parse_rate):
         return df
     rule = ops.date_rule(df.schema[c].dataType, V2, on_null)
-    tmp = "__tablescrub_date"
-    staged = df.select("*", rule.prepare(qcol(c)).alias(tmp))
-    valued = ops.append_once(staged, {tmp + "_v": rule.value(F.col(tmp))}).drop(tmp).withColumnRenamed(tmp + "_v", tmp)
+    tmp, prep = "__tablescrub_date", "__tablescrub_prep"
+    staged = ops.apply_stages(df, [(prep, c, rule.prepare)])
+    valued = ops.append_once(staged, {tmp: rule.value(F.col(prep))}).drop(prep)
     kept = valued.filter(rule.keep(F.col(tmp), qcol(c).isNull()))
     return ops.replace_column(kept, c, F.col(tmp)).drop(tmp)
 

@@ -54,9 +54,10 @@ V2 = RuleSet("v2", title=text.title_v2)
 class ColumnRule:
     """How one column is rewritten and when it drops its row.
 
-    ``value`` maps the column's input to its cleaned value. When ``prepare``
-    is set, the input is ``prepare(raw)`` computed in an earlier projection,
-    so an expensive intermediate (prepared date text) is evaluated once.
+    ``value`` maps the column's input to its cleaned value. ``prepare`` is a
+    sequence of functions applied in successive projections before the
+    value is computed (see :func:`apply_stages`), so an expensive
+    intermediate (prepared date text) is evaluated once.
     ``keep`` receives the cleaned value and a flag telling whether the raw
     value was null, and returns a boolean; ``None`` means the rule never
     drops a row.
@@ -64,7 +65,7 @@ class ColumnRule:
 
     value: Callable[[Column], Column]
     keep: Callable[[Column, Column], Column] | None = None
-    prepare: Callable[[Column], Column] | None = None
+    prepare: tuple = ()
 
 
 @dataclass(frozen=True)
@@ -82,15 +83,14 @@ class DateOptions:
 def date_rule(dtype: T.DataType, rules: RuleSet, on_null: str = "keep") -> ColumnRule:
     patterns, lo, hi = rules.date_patterns, rules.date_lo, rules.date_hi
 
-    def prepare(raw: Column) -> Column:
-        return dates.prepare_for(raw, dtype)
+    stages = dates.prepare_stages(dtype)
 
     def value(prepared: Column) -> Column:
         return dates.date_from(prepared, dtype, patterns)
 
     if on_null == "keep":
-        return ColumnRule(value, lambda v, was_null: was_null | dates.in_date_range(v, lo, hi), prepare)
-    return ColumnRule(value, lambda v, was_null: dates.in_date_range(v, lo, hi), prepare)
+        return ColumnRule(value, lambda v, was_null: was_null | dates.in_date_range(v, lo, hi), stages)
+    return ColumnRule(value, lambda v, was_null: dates.in_date_range(v, lo, hi), stages)
 
 
 def borough_rule(rules: RuleSet) -> ColumnRule:
@@ -120,19 +120,35 @@ def rule_for(category: str, dtype: T.DataType, rules: RuleSet, on_null: str = "k
     return None
 
 
+def apply_stages(df: DataFrame, items: Sequence[tuple[str, str, tuple]]) -> DataFrame:
+    """Add one column per ``(name, source column, stages)``: the source run
+    through each stage function in its own projection.
+
+    Each stage reads the previous stage's column more than once or builds on
+    it, so Catalyst keeps the projections apart and every intermediate is
+    computed once per row. Callers compute the final value with a generator
+    (:func:`append_once`), which cannot be merged into these projections.
+    """
+    carry = [qcol(c) for c in df.columns]
+    out = df.select(*carry, *[qcol(src).alias(name) for name, src, _ in items])
+    depth = max((len(stages) for _, _, stages in items), default=0)
+    for k in range(depth):
+        cols = [
+            stages[k](F.col(name)).alias(name) if k < len(stages) else F.col(name) for name, _, stages in items
+        ]
+        out = out.select(*[qcol(c) for c in df.columns], *cols)
+    return out
+
+
 def with_dates(df: DataFrame, sources: Mapping[str, str], patterns: tuple[str, ...] = dates.DATE_PATTERNS) -> DataFrame:
     """Append one date column per ``alias -> source column``, read by the
-    mixed-format rule. The prepared text is projected first so that each
-    value's regular expressions run once."""
+    mixed-format rule. Preparation runs in staged projections and parsing in
+    a generator, so each value's regular expressions run once."""
     tmp = {alias: f"__tablescrub_prep_{i}" for i, alias in enumerate(sources)}
-    prepared = df.select(
-        *[qcol(c) for c in df.columns],
-        *[dates.prepare_for(qcol(src), df.schema[src].dataType).alias(tmp[a]) for a, src in sources.items()],
-    )
-    return prepared.select(
-        *[qcol(c) for c in df.columns],
-        *[dates.date_from(F.col(tmp[a]), df.schema[src].dataType, patterns).alias(a) for a, src in sources.items()],
-    )
+    items = [(tmp[a], src, dates.prepare_stages(df.schema[src].dataType)) for a, src in sources.items()]
+    staged = apply_stages(df, items)
+    parsed = {a: dates.date_from(F.col(tmp[a]), df.schema[src].dataType, patterns) for a, src in sources.items()}
+    return append_once(staged, parsed).drop(*tmp.values())
 
 
 def append_once(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
@@ -168,11 +184,8 @@ def filter_date_range(df: DataFrame, c: str, lo: str = dates.MIN_DATE, hi: str =
     """Keep rows whose date, read from ``c``, lies in ``[lo, hi]``; null and
     unreadable values fail. Columns are left unchanged."""
     tmp = "__tablescrub_date"
-    prep = "__tablescrub_prep"
-    dtype = df.schema[c].dataType
-    staged = df.select(*[qcol(x) for x in df.columns], dates.prepare_for(qcol(c), dtype).alias(prep))
-    parsed = append_once(staged, {tmp: dates.date_from(F.col(prep), dtype)})
-    return parsed.filter(dates.in_date_range(F.col(tmp), lo, hi)).drop(tmp, prep)
+    parsed = with_dates(df, {tmp: c})
+    return parsed.filter(dates.in_date_range(F.col(tmp), lo, hi)).drop(tmp)
 
 
 def normalize_category(df: DataFrame, c: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablescrub.operators.date_profile import DateColumnStats, measure_dates
-from tablescrub.operators.rules import V2, ColumnRule, DateOptions, RuleSet, qcol, rule_for
+from tablescrub.operators.rules import V2, ColumnRule, DateOptions, RuleSet, apply_stages, qcol, rule_for
 from tablescrub.spec import DATE, NONE, DatasetSpec, classify_columns
 
 _PREFIX = "__tablescrub_"
@@ -100,10 +100,10 @@ def evaluate(df: DataFrame, plan: RulePlan, keep_raw: bool = False) -> Evaluated
     With ``keep_raw`` the raw values of rewritten columns are carried along
     too, so cleaned and raw rows can be compared without a join.
     """
-    fields, keeps, values, raws, prepared = [], {}, {}, {}, []
+    fields, keeps, values, raws, items = [], {}, {}, {}, []
     for i, (c, r) in enumerate(plan.rules.items()):
-        if r.prepare is not None:
-            prepared.append(r.prepare(qcol(c)).alias(f"{_PREFIX}p{i}"))
+        if r.prepare:
+            items.append((f"{_PREFIX}p{i}", c, r.prepare))
             source = F.col(f"{_PREFIX}p{i}")
         else:
             source = qcol(c)
@@ -120,9 +120,10 @@ def evaluate(df: DataFrame, plan: RulePlan, keep_raw: bool = False) -> Evaluated
     raw_cols = [qcol(c).alias(f"{_PREFIX}r{i}") for i, c in enumerate(plan.rules)] if keep_raw else []
     if not fields:
         return Evaluated(df.select(*passthrough, *raw_cols), plan, keeps, values, raws)
-    ruled = [qcol(c) for c in plan.rules]
-    staged = df.select(*passthrough, *raw_cols, *ruled, *prepared) if prepared else df
-    frame = staged.select(*passthrough, *raw_cols, F.inline(F.array(F.struct(*fields))))
+    base = df.select(*passthrough, *raw_cols, *[qcol(c) for c in plan.rules])
+    staged = apply_stages(base, items) if items else base
+    raw_names = [F.col(f"{_PREFIX}r{i}") for i in range(len(plan.rules))] if keep_raw else []
+    frame = staged.select(*passthrough, *raw_names, F.inline(F.array(F.struct(*fields))))
     return Evaluated(frame, plan, keeps, values, raws)
 
 

@@ -20,6 +20,8 @@ def test_cleaning_plan_is_one_narrow_stage(spark, sf001, capsys):
     assert "Exchange" not in plan
     assert "EvalPython" not in plan
     assert plan.count("try_to_date") == 6 * 11
+    # One copy of the preparation (time cut and two year expansions) per date column.
+    assert plan.count("regexp_replace") == 6 * 3
 
 
 def test_kept_and_quarantined_rows_partition_the_input(spark, data_root):
