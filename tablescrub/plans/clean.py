@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescrub.operators.date_profile import DateColumnStats, measure_dates
@@ -190,14 +190,21 @@ def write_cleaned(
     mode: str = "overwrite",
     fmt: str = "parquet",
 ) -> WriteCounts:
-    """Write the cleaned rows and count rows in and out during the same job
-    (``observe``), with no extra pass over the data."""
-    obs_in, obs_out = Observation("rows_in"), Observation("rows_out")
-    observed = source.observe(obs_in, F.count(F.lit(1)).alias("n"))
-    ev = evaluate(observed, plan)
-    kept = ev.frame.filter(ev.keep_all()).select(*ev.cleaned_columns())
-    kept.observe(obs_out, F.count(F.lit(1)).alias("n")).write.mode(mode).format(fmt).save(path)
-    return WriteCounts(int(obs_in.get["n"]), int(obs_out.get["n"]))
+    """Write the cleaned rows and report rows in and out.
+
+    Rows in come from the date check, which already counted every row, or
+    else from a count of the source; rows out from a count of the written
+    files. For Parquet both counts are answered from file footers, so
+    neither re-reads the data. (Counting with ``observe`` during the write
+    would avoid even that, but on Spark 4.1 an observed write leaves the
+    session unable to serialise later ML tasks.)
+    """
+    ev = evaluate(source, plan)
+    ev.frame.filter(ev.keep_all()).select(*ev.cleaned_columns()).write.mode(mode).format(fmt).save(path)
+    stats = next(iter(plan.date_stats.values()), None)
+    rows_in = stats.rows if stats is not None else source.count()
+    rows_out = source.sparkSession.read.format(fmt).load(path).count()
+    return WriteCounts(int(rows_in), int(rows_out))
 
 
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
