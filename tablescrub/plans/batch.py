@@ -1,9 +1,9 @@
 """Cleaning many tables of different schemas in one Spark session.
 
 Each dataset is read through its spec, cleaned and written; rows in come
-from the date check and rows out from the written files' footers. A dataset
-that cannot be read or
-cleaned is recorded as failed and the run goes on.
+from the date check and rows out from the written files' footers. A
+dataset that cannot be read or cleaned is recorded as failed and the run
+goes on.
 
 :func:`clean_many_resumable` makes the run restartable: each finished dataset
 leaves a completion record next to the outputs, and a restart skips datasets
