@@ -37,9 +37,18 @@ class StreamPaths:
     checkpoint: str
 
 
-def read_landing(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """The landing folder as a stream, oldest files first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+# Input bytes per micro-batch: large enough that the stateful operators'
+# fixed cost per batch is small, small enough that a backlog is worked off
+# in bounded steps.
+BYTES_PER_BATCH = 1 << 30
+
+
+def read_landing(
+    spark: SparkSession, source: str, schema: T.StructType, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The landing folder as a stream, oldest files first, taking about
+    ``bytes_per_batch`` of files per micro-batch (at least one file)."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(source)
 
 
 def clean_stream(stream: DataFrame, spec: DatasetSpec, rules: RuleSet = V2) -> DataFrame:
@@ -66,16 +75,28 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def run_clean_stream(spark: SparkSession, paths: StreamPaths, schema: T.StructType, spec: DatasetSpec) -> StreamingQuery:
+def run_clean_stream(
+    spark: SparkSession,
+    paths: StreamPaths,
+    schema: T.StructType,
+    spec: DatasetSpec,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> StreamingQuery:
     """Clean everything that has arrived and append it to the cleaned table."""
-    cleaned = clean_stream(read_landing(spark, paths.source, schema), spec)
+    cleaned = clean_stream(read_landing(spark, paths.source, schema, bytes_per_batch), spec)
     writer = cleaned.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint)
     return _run(writer.outputMode("append").trigger(availableNow=True).start(paths.sink))
 
 
-def run_dedup_stream(spark: SparkSession, paths: StreamPaths, schema: T.StructType, delay: str = "1 day") -> StreamingQuery:
+def run_dedup_stream(
+    spark: SparkSession,
+    paths: StreamPaths,
+    schema: T.StructType,
+    delay: str = "1 day",
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> StreamingQuery:
     """Append each request once to the de-duplicated table."""
-    unique = drop_repeated_sends(read_landing(spark, paths.source, schema), delay)
+    unique = drop_repeated_sends(read_landing(spark, paths.source, schema, bytes_per_batch), delay)
     writer = unique.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint)
     return _run(writer.outputMode("append").trigger(availableNow=True).start(paths.sink))
 
@@ -94,11 +115,16 @@ def daily_counts(cleaned: DataFrame, delay: str = "1 day") -> DataFrame:
 
 
 def run_daily_counts(
-    spark: SparkSession, paths: StreamPaths, schema: T.StructType, spec: DatasetSpec, delay: str = "1 day"
+    spark: SparkSession,
+    paths: StreamPaths,
+    schema: T.StructType,
+    spec: DatasetSpec,
+    delay: str = "1 day",
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
     """Update the daily counts table with everything that has arrived. Each
     micro-batch replaces the table with the complete, updated counts."""
-    counts = daily_counts(clean_stream(read_landing(spark, paths.source, schema), spec), delay)
+    counts = daily_counts(clean_stream(read_landing(spark, paths.source, schema, bytes_per_batch), spec), delay)
     sink = paths.sink
 
     def replace_table(batch: DataFrame, _epoch: int) -> None:

@@ -58,3 +58,17 @@ def test_daily_counts_include_late_rows(spark, scratch_dir):
         (dt.date(2022, 1, 1), "UNSPECIFIED"): 1,
     }
     assert out.where(F.col("requests") > 1).count() == 0
+
+
+def test_small_batches_give_the_same_result(spark, scratch_dir):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    paths = sr.StreamPaths(scratch_dir + "/landing", scratch_dir + "/sink", scratch_dir + "/ckpt")
+    for rows in _batches():
+        for row in rows:
+            spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").parquet(paths.source)
+    # A one-byte bound still takes one file per micro-batch.
+    query = sr.run_dedup_stream(spark, paths, schema, bytes_per_batch=1)
+    batches = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert len(batches) == 7
+    out = spark.read.parquet(paths.sink)
+    assert sorted(r.RequestId for r in out.collect()) == [1, 2, 3, 4, 5]
