@@ -31,7 +31,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a shared folder before running on a cluster")
         configured = tempfile.mkdtemp(prefix="tablescrub-ckpt-")
-        spark.conf.set(CHECKPOINT_DIR_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
