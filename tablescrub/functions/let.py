@@ -15,4 +15,4 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     be replaced by its definition and run again for every element; a lambda's
     own variable cannot.
     """
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
