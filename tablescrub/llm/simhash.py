@@ -124,6 +124,7 @@ def plan_parts(count: int, sums: np.ndarray, max_distance: int) -> list[Part]:
     """The parts and thresholds with the least expected work, which is probes
     made plus candidates met. A threshold of -1 leaves a part out."""
     best: tuple[float, list[Part]] | None = None
+    count = max(1, count)  # a probe is never free, not even into an empty table
     for parts in range(1, max_distance + 2):
         groups = _group_bits(sums, count, parts)
         budget = max_distance - parts + 1
