@@ -138,5 +138,5 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     the corpus as a whole."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     good = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    target = maybe_in(documents, F.col("doc_id"), good, F.col("doc_id")).join(good, "doc_id", "left_semi")
+    target = maybe_in(documents, F.col("doc_id"), good, F.col("doc_id")).join(good, "doc_id")
     return score_difference(documents, fit_models(target, documents))

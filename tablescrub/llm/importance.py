@@ -77,7 +77,7 @@ def resample(df: DataFrame, wanted: DataFrame, share: float, id_col: str = "doc_
     marks = wanted.select(id_col).distinct()
     texts = df.select(id_col, text_col)
     # Only texts whose ids are likely wanted are shuffled to join them.
-    target = bucket_totals(maybe_in(texts, F.col(id_col), marks, F.col(id_col)).join(marks, id_col, "left_semi"), text_col, buckets)
+    target = bucket_totals(maybe_in(texts, F.col(id_col), marks, F.col(id_col)).join(marks, id_col), text_col, buckets)
     every = bucket_totals(texts, text_col, buckets)
     ratio = np.log((target + 1) / (target.sum() + buckets)) - np.log((every + 1) / (every.sum() + buckets))
 

@@ -164,11 +164,11 @@ def _similar(units: DataFrame, df: DataFrame, id_col: str, text_col: str, scratc
     met = scratch.keep(
         keyed.groupBy("__key").agg(F.min("__p").alias("__low"), F.max("__p").alias("__high")).where("__low < __high").select("__key")
     )
-    members = scratch.keep(maybe_in(keyed, F.col("__key"), met, F.col("__key")).join(met, "__key", "left_semi").distinct())
+    members = scratch.keep(maybe_in(keyed, F.col("__key"), met, F.col("__key")).join(met, "__key").distinct())
     sizes = members.groupBy("__key").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("__blocks"))
     wanted = members.select("__p").distinct()
     # One document per wanted passage is enough to read its shingles from.
-    homes = maybe_in(units, F.col("__p"), wanted, F.col("__p")).join(wanted, "__p", "left_semi").groupBy("__p").agg(F.min("__id").alias("__id"))
+    homes = maybe_in(units, F.col("__p"), wanted, F.col("__p")).join(wanted, "__p").groupBy("__p").agg(F.min("__id").alias("__id"))
     texts = maybe_in(df.select(id_col, text_col), F.col(id_col), homes, F.col("__id"))
     shingles = _cut(texts, id_col, text_col, True).select("__p", "__shingles")
     shingles = scratch.keep(maybe_in(shingles, F.col("__p"), wanted, F.col("__p")).dropDuplicates(["__p"]))
