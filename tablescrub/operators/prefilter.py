@@ -13,8 +13,9 @@ def maybe_in(df: DataFrame, key: Column, wanted: DataFrame, wanted_key: Column)
 
     The wanted keys set bits in a bitmap of fixed size, which is all that gets
     broadcast. No wanted row is ever lost; with very many keys the bitmap fills
-    up and merely lets more through. Follow it with an exact join, which then
-    moves only what is left. A null key matches nothing.
+    up and merely lets more through. Follow it with an exact inner join on
+    distinct keys, which then moves only what is left; a semi-join would be run
+    before this filter by the optimiser. A null key matches nothing.
     """
 
     def word(k: Column) -> Column:
