@@ -25,7 +25,6 @@ from tablescrub.plans.clean import evaluate, plan_rules
 from tablescrub.spec import DatasetSpec
 
 KEY = "RequestId"
-ARRIVAL = "LoadedAt"
 
 
 @dataclass(frozen=True)
@@ -42,6 +41,8 @@ class StreamPaths:
 # in bounded steps.
 BYTES_PER_BATCH = 1 << 30
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
 
 def read_landing(
     spark: SparkSession, source: str, schema: T.StructType, bytes_per_batch: int = BYTES_PER_BATCH
@@ -58,14 +59,19 @@ def clean_stream(stream: DataFrame, spec: DatasetSpec, rules: RuleSet = V2) -> D
     return ev.frame.where(ev.keep_all()).select(*ev.cleaned_columns())
 
 
-def drop_repeated_sends(stream: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop repeated sends: copies of a request are identical, arrival time
-    included, so de-duplicating on (id, arrival) under a watermark on arrival
-    is exact and lets the state of old arrivals be discarded. (A watermark
-    needs a zoned timestamp, so a local arrival time is converted for it.)"""
-    marked = stream.withColumn("__arrival", F.col(ARRIVAL).cast("timestamp"))
-    unique = marked.withWatermark("__arrival", delay).dropDuplicates([KEY, "__arrival"])
-    return unique.drop("__arrival")
+def drop_repeated_sends(stream: DataFrame) -> DataFrame:
+    """Drop repeated sends of a request, however late they or their file
+    arrive. The state holds every request id seen, in the RocksDB state store
+    (see :func:`use_disk_state`), as any time limit would lose the rows of a
+    file that is loaded late."""
+    return stream.dropDuplicates([KEY])
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep the state of streams on disk rather than in memory, unless the
+    session names a state store itself."""
+    if "HDFSBackedStateStoreProvider" in spark.conf.get(STATE_STORE_CONF, "HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -92,23 +98,23 @@ def run_dedup_stream(
     spark: SparkSession,
     paths: StreamPaths,
     schema: T.StructType,
-    delay: str = "1 day",
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
     """Append each request once to the de-duplicated table."""
-    unique = drop_repeated_sends(read_landing(spark, paths.source, schema, bytes_per_batch), delay)
+    use_disk_state(spark)
+    unique = drop_repeated_sends(read_landing(spark, paths.source, schema, bytes_per_batch))
     writer = unique.writeStream.format("parquet").option("checkpointLocation", paths.checkpoint)
     return _run(writer.outputMode("append").trigger(availableNow=True).start(paths.sink))
 
 
-def daily_counts(cleaned: DataFrame, delay: str = "1 day") -> DataFrame:
+def daily_counts(cleaned: DataFrame) -> DataFrame:
     """Running count of distinct requests per creation day and borough.
 
     The groups are keyed by creation day, not arrival, so a request arriving
     months late still updates its day; the state is one counter per (day,
     borough), which grows with the calendar rather than with the data.
     """
-    unique = drop_repeated_sends(cleaned, delay).where(F.col("CreatedDate").isNotNull())
+    unique = drop_repeated_sends(cleaned).where(F.col("CreatedDate").isNotNull())
     return unique.groupBy(F.col("CreatedDate").alias("created_date"), "Borough").agg(
         F.count(F.lit(1)).alias("requests")
     )
@@ -119,12 +125,12 @@ def run_daily_counts(
     paths: StreamPaths,
     schema: T.StructType,
     spec: DatasetSpec,
-    delay: str = "1 day",
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
     """Update the daily counts table with everything that has arrived. Each
     micro-batch replaces the table with the complete, updated counts."""
-    counts = daily_counts(clean_stream(read_landing(spark, paths.source, schema, bytes_per_batch), spec), delay)
+    use_disk_state(spark)
+    counts = daily_counts(clean_stream(read_landing(spark, paths.source, schema, bytes_per_batch), spec))
     sink = paths.sink
 
     def replace_table(batch: DataFrame, _epoch: int) -> None:

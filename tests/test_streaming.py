@@ -72,3 +72,13 @@ def test_small_batches_give_the_same_result(spark, scratch_dir):
     assert len(batches) == 7
     out = spark.read.parquet(paths.sink)
     assert sorted(r.RequestId for r in out.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_files_loaded_out_of_order_lose_no_request(spark, scratch_dir):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    paths = sr.StreamPaths(scratch_dir + "/landing", scratch_dir + "/sink", scratch_dir + "/ckpt")
+    for key, day in ((1, 10), (2, 5), (3, 11), (2, 5)):
+        row = (key, "01/01/2022", "BRONX", dt.datetime(2022, 1, day))
+        spark.createDataFrame([row], SCHEMA).coalesce(1).write.mode("append").parquet(paths.source)
+        sr.run_dedup_stream(spark, paths, schema)
+    assert sorted(r.RequestId for r in spark.read.parquet(paths.sink).collect()) == [1, 2, 3]
