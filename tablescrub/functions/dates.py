@@ -60,8 +60,8 @@ MAX_DATE = "2040-01-01"
 
 TIME_PART = r"(?s)[T ]\d{1,2}:\d{2}.*$"
 # M/d/yy years 65-99 belong to the 1900s, 00-64 to the 2000s.
-SHORT_YEAR_OLD = r"^(?<md>\d{1,2}/\d{1,2}/)(?<yy>[6-9]\d)$"
-SHORT_YEAR_NEW = r"^(?<md>\d{1,2}/\d{1,2}/)(?<yy>[0-5]\d)$"
+SHORT_YEAR_OLD = r"^(?<md>\d{1,2}/\d{1,2}/)(?<yy>6[5-9]|[7-9]\d)$"
+SHORT_YEAR_NEW = r"^(?<md>\d{1,2}/\d{1,2}/)(?<yy>[0-5]\d|6[0-4])$"
 
 
 def _as_text(c: Column) -> Column:
@@ -218,8 +218,8 @@ def duckdb_parse_date_sql(col_sql: str) -> str:
     }
     s = f"trim(CAST({col_sql} AS VARCHAR), ' ')"
     s = f"regexp_replace({s}, '(?s)[T ]\\d{{1,2}}:\\d{{2}}.*$', '')"
-    s = f"regexp_replace({s}, '^(\\d{{1,2}}/\\d{{1,2}}/)([6-9]\\d)$', '\\119\\2')"
-    s = f"regexp_replace({s}, '^(\\d{{1,2}}/\\d{{1,2}}/)([0-5]\\d)$', '\\120\\2')"
+    s = f"regexp_replace({s}, '^(\\d{{1,2}}/\\d{{1,2}}/)(6[5-9]|[7-9]\\d)$', '\\119\\2')"
+    s = f"regexp_replace({s}, '^(\\d{{1,2}}/\\d{{1,2}}/)([0-5]\\d|6[0-4])$', '\\120\\2')"
     arms = [
         f"CASE WHEN regexp_matches({s}, '{PATTERN_SHAPES[p]}') "
         f"THEN CAST(try_strptime({s}, '{fmt[p]}') AS DATE) END"

@@ -54,8 +54,9 @@ def top_by_total(totals: DataFrame, value: str, k: int, rank_name: str = "rank")
     sort) as a scalar subquery; only the rows at or above it, a set of about
     ``k`` rows, are then ranked in one window.
     """
-    kth = totals.select(value).orderBy(F.col(value).desc_nulls_last()).limit(k).agg(F.min(value)).scalar()
-    head = totals.filter(F.col(value) >= kth)
+    top = totals.select(value).orderBy(F.col(value).desc_nulls_last()).limit(k)
+    # With fewer than k known values, the rows without one share the next rank.
+    head = totals.filter((F.col(value) >= top.agg(F.min(value)).scalar()) | (top.agg(F.count(value)).scalar() < k))
     return head.withColumn(rank_name, F.rank().over(Window.orderBy(F.col(value).desc())))
 
 
@@ -215,7 +216,7 @@ def borough_from_zip_imputation(spark: SparkSession, data_dir: str) -> DataFrame
     """
     cleaned = one_per_request(_cleaned(spark, data_dir, common.SERVICE_REQUESTS))
     zip_code = F.btrim(F.col("ZipCode"), F.lit(" "))
-    with_zip = cleaned.select("RequestId", "Borough", F.when(zip_code.rlike(r"^\d{5}$"), zip_code).alias("zip")).filter(
+    with_zip = cleaned.select("RequestId", "Borough", F.when(zip_code.rlike(r"^\d{5}\z"), zip_code).alias("zip")).filter(
         F.col("zip").isNotNull()
     )
     votes = (

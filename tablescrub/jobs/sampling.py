@@ -7,7 +7,6 @@ draw depends on the input layout.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -18,6 +17,7 @@ from tablescrub.plans import clean_sql as csql
 from tablescrub.plans.batch import run_concurrently
 from tablescrub.plans.clean import clean_table, write_cleaned
 from tablescrub.session import output_dir
+from tablescrub.sources.tables import READ_ERRORS
 from tablescrub.spec import DatasetSpec
 
 SEED = 1
@@ -107,7 +107,7 @@ def sample_pairs_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         try:
             saved, cleaned, n, target = sample_pair(spark, raw, s, V2, s.dataset_id, s.key_column)
             return (s.dataset_id, n, target, saved.count(), cleaned.count(), "ok")
-        except (AnalysisException, OSError):
+        except READ_ERRORS:
             return (s.dataset_id, None, None, None, None, "failed")
 
     return spark.createDataFrame(run_concurrently(one, common.specs(spark, data_dir)), PAIRS_SCHEMA)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tablescrub.operators.rules import V2, DateOptions, RuleSet
 from tablescrub.plans.clean import plan_rules, write_cleaned
-from tablescrub.sources.tables import TableCatalog
+from tablescrub.sources.tables import READ_ERRORS, TableCatalog
 from tablescrub.spec import DatasetSpec
 
 OK = "ok"
@@ -94,7 +94,7 @@ def clean_one(
         raw = catalog.read(spec.table_name)
         plan = plan_rules(raw, spec, rules, date_options)
         counts = write_cleaned(plan, raw, path, mode="overwrite")
-    except (AnalysisException, OSError):
+    except READ_ERRORS:
         return Outcome(spec.dataset_id, spec.table_name, None, None, FAILED, [])
     return Outcome(spec.dataset_id, spec.table_name, counts.rows_in, counts.rows_out, OK, sorted(plan.skipped_date_columns))
 

@@ -8,12 +8,16 @@ task) and the cleaning that follows is CPU-bound.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
 SCAN_PARTITIONS_CONF = "spark.tablescrub.scanPartitions"
 
+# What a missing, corrupt or unreachable table raises, when planned or when run.
+READ_ERRORS = (PySparkException, Py4JError, OSError)
+
 
 class TableCatalog:
     """Resolves table names to Parquet folders under ``base_dir``."""
@@ -35,7 +39,7 @@ class TableCatalog:
         """The table, or None when it does not exist or cannot be read."""
         try:
             return self.read(name)
-        except AnalysisException:
+        except READ_ERRORS:
             return None
 
     def exists(self, name: str) -> bool:
