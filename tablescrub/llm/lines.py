@@ -46,6 +46,28 @@ def segment_keys(line: Column, chars: Column, max_edits: int) -> tuple[list[Colu
     return index, index + probes
 
 
+# Frequent letters in languages of Latin script; lines without any are not told apart by them.
+LETTERS = "eatnirsohdlu"
+
+
+def letter_counts(line: Column) -> Column:
+    """How often a line has each of ``LETTERS``, modulo 16, in one number."""
+    counts = [F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter), F.lit(""))) for letter in LETTERS]
+    packed = [F.shiftleft(F.pmod(n, F.lit(16)).cast("long"), 4 * k) for k, n in enumerate(counts)]
+    return sum(packed[1:], packed[0])
+
+
+def counts_differ_by(left: Column, right: Column) -> Column:
+    """At least how much two lines' letter counts differ in total. An edit
+    changes the total by two at most."""
+
+    def apart(k: int) -> Column:
+        gap = F.pmod(F.shiftright(left, 4 * k) - F.shiftright(right, 4 * k), F.lit(16))
+        return F.least(gap, 16 - gap)
+
+    return sum((apart(k) for k in range(1, len(LETTERS))), apart(0))
+
+
 def edits_within(left: Column, right: Column, most: int) -> Column:
     """Edit distance of two strings, or null if it is above ``most``.
 
@@ -55,6 +77,18 @@ def edits_within(left: Column, right: Column, most: int) -> Column:
     """
     band, full = 2 * most + 1, (1 << (2 * most + 1)) - 1
 
+    def without_common_start(pair: Column) -> Column:
+        """Both strings without the equal chunks they start with, reversed."""
+        size = F.greatest(F.lit(16), F.floor(F.length(pair["a"]) / 32).cast("int"))
+
+        def cut(size: Column) -> Column:
+            chunks = F.sequence(F.lit(0), F.floor(F.length(pair["a"]) / size).cast("int"))
+            differ = F.filter(chunks, lambda i: F.substring(pair["a"], i * size + 1, size) != F.substring(pair["b"], i * size + 1, size))
+            skip = F.coalesce(F.get(differ, F.lit(0)) * size, F.length(pair["a"]))
+            return F.struct(*[F.reverse(F.substring(pair[x], skip + 1, F.lit(1 << 30))).alias(x) for x in "ab"])
+
+        return let(size, cut)
+
     def chars(s: Column) -> Column:
         return F.regexp_extract_all(s, F.lit("(?s)."), F.lit(0))
 
@@ -80,7 +114,9 @@ def edits_within(left: Column, right: Column, most: int) -> Column:
 
         return F.aggregate(steps, start, advance, answer)
 
-    found = let(chars(left), lambda a: let(chars(right), lambda b: distance(a, b)))
+    # What both start or end with costs no edits, and is most of a line worth comparing.
+    core = let(let(F.struct(left.alias("a"), right.alias("b")), without_common_start), without_common_start)
+    found = let(core, lambda pair: let(chars(pair["a"]), lambda a: let(chars(pair["b"]), lambda b: distance(a, b))))
     return F.when(F.abs(F.length(left) - F.length(right)) <= most, found)
 
 
@@ -95,15 +131,18 @@ def _near_links(lines: DataFrame, max_edits: int, min_chars: int, scratch: Scrat
     index, probes = segment_keys(F.col("__line"), F.length("__line"), max_edits)
     names = [f"__k{i}" for i in range(len(probes))]
     # Grouping by plain numbers keeps one row of keys per different line, combined before the shuffle.
-    keyed = scratch.keep(long_lines.select("__h", *[k.alias(n) for k, n in zip(probes, names)]).distinct())
-    shorter = keyed.select(F.col("__h").alias("__a"), F.explode(F.array(*names[: len(index)])).alias("__key"))
-    longer = keyed.select(F.col("__h").alias("__b"), F.explode(F.array(*names)).alias("__key"))
+    counts = letter_counts(F.col("__line")).alias("__n")
+    keyed = scratch.keep(long_lines.select("__h", counts, *[k.alias(n) for k, n in zip(probes, names)]).distinct())
+    shorter = keyed.select(F.col("__h").alias("__a"), F.col("__n").alias("__an"), F.explode(F.array(*names[: len(index)])).alias("__key"))
+    longer = keyed.select(F.col("__h").alias("__b"), F.col("__n").alias("__bn"), F.explode(F.array(*names)).alias("__key"))
+    # Lines made from one template share segments in all pairs; their letters tell most of them apart within the join.
+    close = (F.col("__a") != F.col("__b")) & (counts_differ_by(F.col("__an"), F.col("__bn")) <= 2 * max_edits)
     pairs = scratch.keep(
-        shorter.join(longer, "__key").where(F.col("__a") != F.col("__b")).select(F.least("__a", "__b").alias("__a"), F.greatest("__a", "__b").alias("__b")).distinct()
+        shorter.join(longer, "__key").where(close).select(F.least("__a", "__b").alias("__a"), F.greatest("__a", "__b").alias("__b")).distinct()
     )
     wanted = pairs.select(F.explode(F.array("__a", "__b")).alias("__h")).distinct()
     texts = scratch.keep(
-        maybe_in(long_lines.select("__h", "__line"), F.col("__h"), wanted, F.col("__h")).join(wanted, "__h", "left_semi").distinct()
+        maybe_in(long_lines.select("__h", "__line"), F.col("__h"), wanted, F.col("__h")).join(wanted, "__h").distinct()
     )
     left = texts.select(F.col("__h").alias("__a"), F.col("__line").alias("__left"))
     right = texts.select(F.col("__h").alias("__b"), F.col("__line").alias("__right"))
