@@ -10,6 +10,7 @@ from tablescrub.jobs import common
 from tablescrub.plans import clean_sql as csql
 from tablescrub.operators.audit import audit_frame, confusion_counts, diff_cells, dropped_rows, precision_recall
 from tablescrub.plans.clean import plan_rules
+from tablescrub.scratch import Scratch
 from tablescrub.spec import DATE, TITLE
 
 KEY = "posting_id"
@@ -56,9 +57,10 @@ def audit_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_ruleset_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the first and the improved rule sets on the
     same postings. The rule sets differ only in the title rule, which never
-    drops a row, so both are scored from one evaluation."""
+    drops a row, so both are scored from one evaluation, written once."""
     ds, plan = _postings(spark, data_dir)
-    frame = audit_frame(ds.raw, plan, KEY, LABELLED, alternatives={c: text.title_v1 for c in LABELLED})
+    titles = audit_frame(ds.raw, plan, KEY, LABELLED, alternatives={c: text.title_v1 for c in LABELLED})
+    frame = Scratch(spark).keep(titles)
     judgments = _judgments(spark, data_dir)
     v2 = precision_recall(confusion_counts(frame, judgments, KEY, LABELLED))
     v1 = precision_recall(confusion_counts(frame, judgments, KEY, LABELLED, new_prefix="alt_"))

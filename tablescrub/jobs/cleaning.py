@@ -8,14 +8,20 @@ run) and returns it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablescrub.jobs import common
 from tablescrub.plans import clean_sql as csql
 from tablescrub.operators.rules import V1, V2, DateOptions, RuleSet
-from tablescrub.plans.clean import plan_rules, quarantine_rows, write_cleaned
+from tablescrub.plans.clean import clean_table, plan_rules, quarantine_rows, write_cleaned
 from tablescrub.session import output_dir
+from tablescrub.sources.csv import read_csv
+from tablescrub.sources.folders import matching
+from tablescrub.spec import DatasetSpec, find_spec
 
 
 def clean_and_write(
@@ -86,8 +92,8 @@ def clean_payroll_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     input."""
     ds = common.load_dataset(spark, data_dir, common.PAYROLL)
     plan = plan_rules(ds.raw, ds.spec)
-    write_cleaned(plan, ds.raw, output_dir(spark, "cleaned/payroll"))
-    path = output_dir(spark, "quarantine/payroll")
+    write_cleaned(plan, ds.raw, output_dir(spark, "quarantine/payroll/kept"))
+    path = output_dir(spark, "quarantine/payroll/rejected")
     quarantine_rows(ds.raw, plan).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -96,7 +102,7 @@ def contract_dates_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned vendor contracts split in two: those ending before they start
     go to quarantine (returned, with the gap in days), the rest are written as
     valid contracts."""
-    cleaned = clean_vendor_contracts(spark, data_dir)
+    cleaned = clean_and_write(spark, data_dir, common.VENDOR_CONTRACTS, "contracts/cleaned")
     inverted = (
         F.col("contract_start").isNotNull()
         & F.col("contract_end").isNotNull()
@@ -109,6 +115,23 @@ def contract_dates_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def clean_csv_export(
+    spark: SparkSession, specs: Iterable[DatasetSpec], export_dir: str, dataset_id: str, schema: T.StructType, path: str
+) -> DataFrame:
+    """Clean the CSV export ``<export_dir>/<dataset_id>.csv`` and write the
+    kept rows to ``path`` as CSV with a header, replacing an earlier run; the
+    written rows are returned. An id without a spec or an export is an error
+    that names it."""
+    spec = find_spec(specs, dataset_id)
+    export = f"{export_dir}/{dataset_id}.csv"
+    if not matching(spark, export):
+        raise FileNotFoundError(f"dataset {dataset_id!r}: no CSV export at {export}")
+    raw = read_csv(spark, export, schema=schema)
+    result = clean_table(raw, spec)
+    write_cleaned(result.plan, raw, path, fmt="csv")
+    return read_csv(spark, path, schema=result.df.schema)
+
+
 # Reference SQL (DuckDB) of what the cleaning jobs return.
 CLEAN_PAYROLL_SQL = csql.clean_table_sql("payroll", csql.PAYROLL_COLUMNS, csql.PAYROLL_DATES)
 CLEAN_JOB_POSTINGS_SQL = csql.clean_table_sql(

@@ -4,8 +4,8 @@ posting, stable title spellings, and title groups."""
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +13,8 @@ from tablescrub.functions import text
 from tablescrub.jobs import common
 from tablescrub.operators.merge import merge_latest
 from tablescrub.operators.titles import canonical_titles, fixpoint
-from tablescrub.session import checkpoint_dir, output_dir
+from tablescrub.session import output_dir
+from tablescrub.sources.folders import matching
 
 POSTING_KEYS = ("job_id", "posting_type")
 
@@ -26,16 +27,18 @@ def posting_version() -> tuple:
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
     """Merge ``batch`` into the current postings table at ``table_path`` and
-    return the new table. The merged rows are checkpointed before the table
-    is replaced, so the write never reads the files it overwrites."""
-    try:
-        current = spark.read.parquet(table_path)
-    except AnalysisException:
-        current = None
-    checkpoint_dir(spark)
-    merged = merge_latest(current, batch, POSTING_KEYS, posting_version()).checkpoint()
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    return the new table.
+
+    Every merge writes a new version folder; the newest complete one is the
+    table. A merge that stops half-way leaves the version before it current,
+    and a version that cannot be read is an error, never an empty table.
+    Earlier versions stay for those who still read them. One merge at a time.
+    """
+    versions = [p.rsplit("/", 1)[0] for p in matching(spark, f"{table_path}/version-*/_SUCCESS")]
+    current = spark.read.parquet(versions[-1]) if versions else None
+    path = f"{table_path}/version-{len(versions) + 1:08d}-{uuid4().hex}"
+    merge_latest(current, batch, POSTING_KEYS, posting_version()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def job_postings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

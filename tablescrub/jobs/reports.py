@@ -17,7 +17,8 @@ from tablescrub.functions import numeric
 from tablescrub.jobs import common
 from tablescrub.plans import clean_sql as csql
 from tablescrub.operators.rules import with_dates
-from tablescrub.plans.clean import evaluate, plan_rules
+from tablescrub.plans.clean import clean_table, evaluate, plan_rules
+from tablescrub.scratch import Scratch
 
 
 def _cleaned(spark: SparkSession, data_dir: str, dataset_id: str) -> DataFrame:
@@ -50,14 +51,15 @@ def top_by_total(totals: DataFrame, value: str, k: int, rank_name: str = "rank")
     """Rows of ``totals`` whose rank by ``value`` (descending; 1 + the number
     of larger values) is at most ``k``, ties at the edge included.
 
-    The k-th largest value is found with a distributed top-k (no global
-    sort) as a scalar subquery; only the rows at or above it, a set of about
-    ``k`` rows, are then ranked in one window.
+    Rows without a value share the rank after all others. Only the ``k``
+    largest different values are ranked together; the rows then take their
+    rank from those, so any number of ties stays spread out.
     """
-    top = totals.select(value).orderBy(F.col(value).desc_nulls_last()).limit(k)
-    # With fewer than k known values, the rows without one share the next rank.
-    head = totals.filter((F.col(value) >= top.agg(F.min(value)).scalar()) | (top.agg(F.count(value)).scalar() < k))
-    return head.withColumn(rank_name, F.rank().over(Window.orderBy(F.col(value).desc())))
+    order = F.col("__value").desc_nulls_last()
+    top = totals.groupBy(F.col(value).alias("__value")).agg(F.count(F.lit(1)).alias("__n")).orderBy(order).limit(k)
+    larger = F.sum("__n").over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = top.select("__value", (F.coalesce(larger, F.lit(0)) + 1).alias(rank_name)).where(F.col(rank_name) <= k)
+    return totals.join(F.broadcast(ranks), F.col(value).eqNullSafe(F.col("__value"))).drop("__value")
 
 
 def payroll_overtime_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def payroll_overtime_top_titles(spark: SparkSession, data_dir: str) -> DataFrame
         F.sum(_finite_double(F.col("ot_hours"))).alias("total_ot_hours"),
         F.count(F.lit(1)).alias("records"),
     )
-    return top_by_total(totals, "total_ot_hours", 20).withColumn("rank", F.col("rank").cast("int"))
+    return top_by_total(Scratch(spark).keep(totals), "total_ot_hours", 20).withColumn("rank", F.col("rank").cast("int"))
 
 
 def posting_duration_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,23 +86,19 @@ def posting_duration_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def one_per_request(df: DataFrame) -> DataFrame:
-    """One row per RequestId; repeated sends of a request are identical."""
-    return df.dropDuplicates(["RequestId"])
-
-
 def service_request_resolution_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days closed requests took, per complaint type and cleaned borough:
     count, mean and lower median."""
-    cleaned = one_per_request(_cleaned(spark, data_dir, common.SERVICE_REQUESTS))
+    cleaned = _cleaned(spark, data_dir, common.SERVICE_REQUESTS)
     days = F.datediff("ClosedDate", "CreatedDate")
     closed = cleaned.filter(
         (F.col("Status") == "Closed")
         & F.col("CreatedDate").isNotNull()
         & F.col("ClosedDate").isNotNull()
         & (days >= 0)
-    ).select("ComplaintType", "Borough", days.alias("days"))
-    return closed.groupBy("ComplaintType", "Borough").agg(
+    ).select("RequestId", "ComplaintType", "Borough", days.alias("days"))
+    # Repeated sends of a request are identical, so they also are in these columns.
+    return closed.distinct().groupBy("ComplaintType", "Borough").agg(
         F.count(F.lit(1)).alias("requests"),
         F.avg("days").cast("double").alias("avg_days"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").cast("int").alias("median_days"),
@@ -119,16 +117,19 @@ def salary_outliers_by_title(spark: SparkSession, data_dir: str, min_rows: int =
     """Cleaned annual salaries more than ``z`` population standard deviations
     from their title's mean, for titles with at least ``min_rows`` salaries.
 
-    Per-title statistics are one aggregation; they are joined back by title.
+    The salaries are cleaned once and written; per-title statistics are one
+    aggregation over them, joined back by title.
     The statistics side has one row per title, so adaptive execution
     broadcasts it when it is measured small, and splits a dominant title's
     partition if it is skewed.
     """
     cleaned = _cleaned(spark, data_dir, common.PAYROLL)
-    rows = cleaned.filter(
-        (F.col("pay_basis") == "per Annum")
-        & F.col("title_description").isNotNull()
-        & numeric.is_finite(F.col("base_salary"))
+    rows = Scratch(spark).keep(
+        cleaned.filter(
+            (F.col("pay_basis") == "per Annum")
+            & F.col("title_description").isNotNull()
+            & numeric.is_finite(F.col("base_salary"))
+        )
     )
     salary = F.col("base_salary").cast("double")
     stats = (
@@ -181,6 +182,32 @@ def inspection_borough_code_mismatch(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def inspection_approval_lag_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from inspection to approval per cleaned borough and inspection
+    type, over current and archived inspections. Inspections approved before
+    they took place are counted apart and written as a table of their own."""
+    spec = common.spec(spark, data_dir, common.INSPECTIONS)
+    parts = []
+    for name in ("inspections", "inspections_archive"):
+        result = clean_table(common.catalog(spark, data_dir).read(name), spec)
+        unread = {c: F.lit(None).cast("date") for c in result.skipped_date_columns}
+        parts.append(result.df.withColumns(unread) if unread else result.df)
+    dated = parts[0].unionByName(parts[1], allowMissingColumns=True).where(
+        F.col("INSPECTION_DATE").isNotNull() & F.col("APPROVED_DATE").isNotNull()
+    )
+    dated = Scratch(spark).keep(dated)
+    lag = F.datediff("APPROVED_DATE", "INSPECTION_DATE")
+    common.write_and_reload(dated.where(lag < 0), spark, "inspections/approved_early")
+    lags = dated.select("BOROUGH", "INSPECTION_TYPE", F.when(lag >= 0, lag).alias("days"))
+    return lags.groupBy("BOROUGH", "INSPECTION_TYPE").agg(
+        F.count("days").alias("approved"),
+        F.avg("days").alias("avg_days"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").cast("int").alias("median_days"),
+        F.max("days").alias("max_days"),
+        F.count_if(F.col("days").isNull()).alias("approved_early"),
+    )
+
+
 def posting_salary_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned postings whose salary range is inverted (to below from)."""
     cleaned = _cleaned(spark, data_dir, common.JOB_POSTINGS)
@@ -192,14 +219,15 @@ def posting_salary_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_requests_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Service requests with repeated sends removed: one row per request id."""
-    return one_per_request(common.catalog(spark, data_dir).read("service_requests"))
+    """Service requests with repeated sends removed: one row per request id.
+    Repeated sends are identical in every column."""
+    return common.catalog(spark, data_dir).read("service_requests").distinct()
 
 
 def service_requests_late_rows(spark: SparkSession, data_dir: str, max_lag_days: int = 30) -> DataFrame:
     """Requests that arrived more than ``max_lag_days`` after they were created."""
-    raw = one_per_request(common.catalog(spark, data_dir).read("service_requests"))
-    dated = with_dates(raw.select("RequestId", "CreatedDate", "LoadedAt"), {"created_date": "CreatedDate"})
+    raw = common.catalog(spark, data_dir).read("service_requests").select("RequestId", "CreatedDate", "LoadedAt")
+    dated = with_dates(raw.distinct(), {"created_date": "CreatedDate"})
     lag = F.datediff(F.to_date("LoadedAt"), "created_date")
     return dated.filter(F.col("created_date").isNotNull() & (lag > max_lag_days)).select(
         "RequestId", "created_date", "LoadedAt", lag.alias("lag_days")
@@ -214,11 +242,11 @@ def borough_from_zip_imputation(spark: SparkSession, data_dir: str) -> DataFrame
     runs over at most six rows per zip, and the requests are joined to one
     row per zip.
     """
-    cleaned = one_per_request(_cleaned(spark, data_dir, common.SERVICE_REQUESTS))
+    cleaned = _cleaned(spark, data_dir, common.SERVICE_REQUESTS)
     zip_code = F.btrim(F.col("ZipCode"), F.lit(" "))
     with_zip = cleaned.select("RequestId", "Borough", F.when(zip_code.rlike(r"^\d{5}\z"), zip_code).alias("zip")).filter(
         F.col("zip").isNotNull()
-    )
+    ).distinct()
     votes = (
         with_zip.filter(F.col("Borough") != cat.UNSPECIFIED)
         .groupBy("zip", "Borough")

@@ -66,7 +66,7 @@ def sample_pair(
 
 def _posting_pair(spark: SparkSession, data_dir: str, rules: RuleSet) -> DataFrame:
     ds = common.load_dataset(spark, data_dir, common.JOB_POSTINGS)
-    return sample_pair(spark, ds.raw, ds.spec, rules, "job_postings", "posting_id")[1]
+    return sample_pair(spark, ds.raw, ds.spec, rules, f"job_postings_{rules.name}", "posting_id")[1]
 
 
 def sample_pair_v1(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,11 @@
 """Reference lists of organisation names and matching against them.
 
-Fuzzy matching never compares all pairs. Two strings within edit distance
-``k`` always share a string reachable from each by at most ``k`` character
-deletions, so both sides are expanded into their deletion variants, joined on
-the variant, and only those candidate pairs are checked with Spark's bounded
-``levenshtein``. This finds every pair within ``k`` (no candidate cap) while
-the work grows with the number of names times their variants.
-
-Entity clusters are connected components of a name-to-tax-number graph,
-found by iterative minimum-label propagation with reliable checkpoints.
+Fuzzy matching never compares all pairs. A name is cut into one segment more
+than the edits allowed, so any name that close holds at least one segment
+unchanged and only little shifted (Li et al., "Pass-Join", 2011). Names are
+joined on those segments, and only the pairs found so are checked with Spark's
+bounded ``levenshtein``. This finds every pair within ``k`` (no candidate cap)
+from a few keys a name, however long it is.
 """
 
 from __future__ import annotations
@@ -16,36 +13,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescrub.session import checkpoint_dir
+from tablescrub.operators import components
 
 
-def _drop_at(s: Column, i: Column) -> Column:
-    return F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.lit(1 << 30)))
+def _segment(s: Column, length: Column, i: int, k: int, shift: int) -> Column:
+    """Key of the text that ``s`` holds where a name of ``length`` characters
+    has its segment ``i``, moved by ``shift``."""
+    start, end = (F.floor(length * j / (k + 1)).cast("int") for j in (i, i + 1))
+    return F.xxhash64(F.lit(i), length, F.substring(s, start + 1 + shift, end - start))
 
 
-def deletion_variants(s: Column, k: int = 2) -> Column:
-    """All distinct strings made from ``s`` by deleting at most ``k``
-    characters (``k`` is 1 or 2), ``s`` itself included."""
-    if k not in (1, 2):
-        raise ValueError("k must be 1 or 2")
-    n = F.length(s)
-    one = F.when(n >= 1, F.transform(F.sequence(F.lit(1), n), lambda i: _drop_at(s, i))).otherwise(
-        F.array().cast("array<string>")
-    )
-    parts = [F.array(s), one]
-    if k == 2:
+def index_keys(s: Column, k: int) -> list[Column]:
+    """One key for each of the ``k + 1`` segments of a name."""
+    return [_segment(s, F.length(s), i, k, 0) for i in range(k + 1)]
+
 
-        def pairs(i: Column) -> Column:
-            rest = _drop_at(s, i)
-            return F.when(i < n, F.transform(F.sequence(i, n - 1), lambda j: _drop_at(rest, j))).otherwise(
-                F.array().cast("array<string>")
-            )
+def probe_keys(s: Column, k: int) -> list[Column]:
+    """Keys of which every name within ``k`` edits of ``s`` has at least one.
 
-        two = F.when(n >= 2, F.flatten(F.transform(F.sequence(F.lit(1), n), pairs))).otherwise(
-            F.array().cast("array<string>")
-        )
-        parts.append(two)
-    return F.array_distinct(F.concat(*parts))
+    For some segment ``i`` of that name, at most ``i`` edits lie before it and
+    at most ``k - i`` behind it, which bounds how far it can have moved.
+    """
+    return [
+        _segment(s, F.length(s) - longer, i, k, shift)
+        for longer in range(-k, k + 1)
+        for i in range(k + 1)
+        for shift in range(-i, i + 1)
+        if abs(longer - shift) <= k - i
+    ]
 
 
 def within_edit_distance(left: DataFrame, left_col: str, right: DataFrame, right_col: str, k: int = 2) -> DataFrame:
@@ -53,9 +48,9 @@ def within_edit_distance(left: DataFrame, left_col: str, right: DataFrame, right
     Levenshtein distance is from 1 to ``k``, with that ``distance``."""
     lnames = left.select(F.col(left_col).alias("__l")).where(F.col("__l").isNotNull()).distinct()
     rnames = right.select(F.col(right_col).alias("__r")).where(F.col("__r").isNotNull()).distinct()
-    lvar = lnames.select("__l", F.explode(deletion_variants(F.col("__l"), k)).alias("__key"))
-    rvar = rnames.select("__r", F.explode(deletion_variants(F.col("__r"), k)).alias("__key"))
-    cand = lvar.join(rvar, "__key").select("__l", "__r").distinct()
+    probes = lnames.select("__l", F.explode(F.array_distinct(F.array(*probe_keys(F.col("__l"), k)))).alias("__key"))
+    index = rnames.select("__r", F.explode(F.array(*index_keys(F.col("__r"), k))).alias("__key"))
+    cand = probes.join(index, "__key").select("__l", "__r").distinct()
     dist = F.levenshtein(F.col("__l"), F.col("__r"), k)
     return (
         cand.select("__l", "__r", dist.alias("distance"))
@@ -68,25 +63,15 @@ def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     """Label every node of a bipartite node-to-link graph with the smallest
     node of its connected component.
 
-    ``edges`` holds distinct ``(node, link)`` pairs. Each round moves the
-    smallest label across every link and back (two aggregations with
-    map-side combining, so a link shared by very many nodes is no hot spot),
-    then checkpoints to cut the lineage. Labels only decrease, so the rounds
-    stop (when no label changes) after about the component diameter.
+    All nodes of a link are tied to its smallest one, which keeps as many ties
+    as there are ``(node, link)`` pairs, also for a link that very many share.
     """
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.select(F.col(node).alias("__n"), F.col(link).alias("__k")).distinct().checkpoint()
-    labels = edges.select("__n").distinct().withColumn("__label", F.col("__n")).checkpoint()
-    while True:
-        by_link = edges.join(labels, "__n").groupBy("__k").agg(F.min("__label").alias("__kl"))
-        proposed = edges.join(by_link, "__k").groupBy("__n").agg(F.min("__kl").alias("__new"))
-        updated = (
-            labels.join(proposed, "__n", "left")
-            .select("__n", F.least("__label", F.coalesce("__new", "__label")).alias("__label2"), "__label")
-            .checkpoint()
-        )
-        changed = updated.where(F.col("__label2") != F.col("__label")).limit(1).count()
-        labels = updated.select("__n", F.col("__label2").alias("__label"))
-        if changed == 0:
-            break
-    return labels.select(F.col("__n").alias(node), F.col("__label").alias("component"))
+    edges = edges.select(F.col(node).alias("__n"), F.col(link).alias("__k")).distinct()
+    least = edges.groupBy("__k").agg(F.min("__n").alias("__least"))
+    found = components.connected_components(edges.join(least, "__k"), "__n", "__least")
+    return (
+        edges.select("__n")
+        .distinct()
+        .join(found, F.col("__n") == F.col("node"), "left")
+        .select(F.col("__n").alias(node), F.coalesce("component", "__n").alias("component"))
+    )

@@ -8,7 +8,8 @@ goes on.
 :func:`clean_many_resumable` makes the run restartable: each finished dataset
 leaves a completion record next to the outputs, and a restart skips datasets
 with a record. An interrupted dataset has no record, so it is cleaned again
-with ``overwrite``, which replaces whatever partial output it left.
+with ``overwrite``, which replaces whatever partial output it left. A run that
+finished is never continued: the next call starts a new one.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescrub.operators.rules import V2, DateOptions, RuleSet
 from tablescrub.plans.clean import plan_rules, write_cleaned
+from tablescrub.sources.folders import matching
 from tablescrub.sources.tables import READ_ERRORS, TableCatalog
 from tablescrub.spec import DatasetSpec
 
@@ -116,10 +117,18 @@ def clean_many(
 
 
 def _records(spark: SparkSession, done_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(RECORD_SCHEMA).json(f"{done_dir}/*")
-    except AnalysisException:
+    complete = [p.rsplit("/", 1)[0] for p in matching(spark, f"{done_dir}/*/_SUCCESS")]
+    if not complete:
         return spark.createDataFrame([], RECORD_SCHEMA)
+    return spark.read.schema(RECORD_SCHEMA).json(complete)
+
+
+def _unfinished_run(spark: SparkSession, base_dir: str) -> str:
+    """The folder of the newest run if that was interrupted, else of a new run."""
+    runs = matching(spark, f"{base_dir}/run-*")
+    if runs and not matching(spark, f"{runs[-1]}/outcomes/_SUCCESS"):
+        return runs[-1]
+    return f"{base_dir}/run-{len(runs) + 1:08d}"
 
 
 def finished_datasets(spark: SparkSession, done_dir: str) -> set[str]:
@@ -132,19 +141,21 @@ def clean_many_resumable(
     spark: SparkSession,
     catalog: TableCatalog,
     specs: Iterable[DatasetSpec],
-    run_dir: str,
+    base_dir: str,
     rules: RuleSet = V2,
     date_options: DateOptions = DateOptions(),
     max_parallel: int = DEFAULT_PARALLEL,
 ) -> DataFrame:
     """Like :func:`clean_many`, but safe to stop and restart.
 
-    Finished datasets (with an ``ok`` completion record under
-    ``run_dir/_done``) are skipped. Any other dataset is cleaned into
-    ``run_dir/tables/<dataset_id>`` with ``overwrite`` (discarding partial
-    output of an interrupted attempt), and only then gets its record. The
-    result lists the latest record of every dataset.
+    Each run has a folder of its own under ``base_dir``. In an interrupted
+    run, finished datasets (with an ``ok`` completion record under ``_done``)
+    are skipped. Any other dataset is cleaned into ``tables/<dataset_id>``
+    with ``overwrite`` (discarding partial output of an interrupted attempt),
+    and only then gets its record. Once every dataset has one, the run's
+    ``outcomes`` are written, which ends it, and returned.
     """
+    run_dir = _unfinished_run(spark, base_dir)
     done_dir = f"{run_dir}/_done"
     finished = finished_datasets(spark, done_dir)
     attempt = uuid.uuid4().hex
@@ -158,4 +169,5 @@ def clean_many_resumable(
         )
 
     run_concurrently(finish, [s for s in specs if s.dataset_id not in finished], max_parallel)
-    return _records(spark, done_dir)
+    _records(spark, done_dir).coalesce(1).write.mode("overwrite").json(f"{run_dir}/outcomes")
+    return spark.read.schema(RECORD_SCHEMA).json(f"{run_dir}/outcomes")

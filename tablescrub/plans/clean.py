@@ -13,7 +13,9 @@ per value. The cleaned values are therefore produced by a one-row generator,
 ``inline(array(struct(...)))``, which predicates cannot be pushed through:
 each value is computed once and the filter reads the generated fields.
 Columns without a rule stay outside the generator, so column pruning and
-filter pushdown on them still reach the scan.
+filter pushdown on them still reach the scan. So do columns whose rule never
+drops a row (titles): their values are computed after the filter, for kept
+rows only, and not at all when nothing reads them.
 
 The only extra work is the date check: one aggregation over the raw date
 columns (see :mod:`tablescrub.operators.date_profile`).
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tablescrub.operators.date_profile import DateColumnStats, measure_dates
 from tablescrub.operators.rules import V2, ColumnRule, DateOptions, RuleSet, apply_stages, qcol, rule_for
+from tablescrub.sources.csv import read_csv, write_csv
 from tablescrub.spec import DATE, NONE, DatasetSpec, classify_columns
 
 _PREFIX = "__tablescrub_"
@@ -101,7 +104,12 @@ def evaluate(df: DataFrame, plan: RulePlan, keep_raw: bool = False) -> Evaluated
     too, so cleaned and raw rows can be compared without a join.
     """
     fields, keeps, values, raws, items = [], {}, {}, {}, []
-    for i, (c, r) in enumerate(plan.rules.items()):
+    late = {c: r for c, r in plan.rules.items() if r.keep is None and not r.prepare}
+    early = {c: r for c, r in plan.rules.items() if c not in late}
+    for c, r in late.items():
+        values[c] = r.value(qcol(c))
+        raws[c] = qcol(c)
+    for i, (c, r) in enumerate(early.items()):
         if r.prepare:
             items.append((f"{_PREFIX}p{i}", c, r.prepare))
             source = F.col(f"{_PREFIX}p{i}")
@@ -116,13 +124,13 @@ def evaluate(df: DataFrame, plan: RulePlan, keep_raw: bool = False) -> Evaluated
             keeps[c] = F.coalesce(r.keep(F.col(v), F.col(n)), F.lit(False))
         if keep_raw:
             raws[c] = F.col(f"{_PREFIX}r{i}")
-    passthrough = [qcol(c) for c in plan.columns if c not in plan.rules]
-    raw_cols = [qcol(c).alias(f"{_PREFIX}r{i}") for i, c in enumerate(plan.rules)] if keep_raw else []
+    passthrough = [qcol(c) for c in plan.columns if c not in early]
+    raw_cols = [qcol(c).alias(f"{_PREFIX}r{i}") for i, c in enumerate(early)] if keep_raw else []
     if not fields:
         return Evaluated(df.select(*passthrough, *raw_cols), plan, keeps, values, raws)
-    base = df.select(*passthrough, *raw_cols, *[qcol(c) for c in plan.rules])
+    base = df.select(*passthrough, *raw_cols, *[qcol(c) for c in early])
     staged = apply_stages(base, items) if items else base
-    raw_names = [F.col(f"{_PREFIX}r{i}") for i in range(len(plan.rules))] if keep_raw else []
+    raw_names = [F.col(f"{_PREFIX}r{i}") for i in range(len(early))] if keep_raw else []
     frame = staged.select(*passthrough, *raw_names, F.inline(F.array(F.struct(*fields))))
     return Evaluated(frame, plan, keeps, values, raws)
 
@@ -200,10 +208,16 @@ def write_cleaned(
     session unable to serialise later ML tasks.)
     """
     ev = evaluate(source, plan)
-    ev.frame.filter(ev.keep_all()).select(*ev.cleaned_columns()).write.mode(mode).format(fmt).save(path)
+    kept = ev.frame.filter(ev.keep_all()).select(*ev.cleaned_columns())
+    if fmt == "csv":
+        write_csv(kept, path, mode)
+        written = read_csv(source.sparkSession, path, schema=kept.schema)
+    else:
+        kept.write.mode(mode).format(fmt).save(path)
+        written = source.sparkSession.read.format(fmt).load(path)
     stats = next(iter(plan.date_stats.values()), None)
     rows_in = stats.rows if stats is not None else source.count()
-    rows_out = source.sparkSession.read.format(fmt).load(path).count()
+    rows_out = written.count()
     return WriteCounts(int(rows_in), int(rows_out))
 
 

@@ -5,12 +5,14 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tablescrub.functions import text
 from tablescrub.jobs import curation
 from tablescrub.operators.merge import merge_latest
-from tablescrub.operators.reference import connected_components, within_edit_distance
+from tablescrub.operators.reference import connected_components, probe_keys, within_edit_distance
 from tablescrub.operators.titles import fixpoint
 
 
@@ -43,6 +45,19 @@ def test_upsert_table_rerun_is_harmless(spark, scratch_dir):
     assert sorted(curation.upsert_latest(spark, df, path).collect()) == first == [tuple(rows[1])]
 
 
+def test_upsert_survives_an_interrupted_merge(spark, scratch_dir):
+    schema = "posting_id bigint, job_id bigint, posting_type string, posting_updated date"
+    path = scratch_dir + "/current"
+    curation.upsert_latest(spark, spark.createDataFrame([(1, 10, "Internal", None)], schema), path)
+    fails = spark.createDataFrame([(2, 11, "Internal", None)], schema).withColumn(
+        "posting_id", F.raise_error(F.lit("stopped")).cast("bigint")
+    )
+    with pytest.raises(PySparkException):
+        curation.upsert_latest(spark, fails, path)
+    third = curation.upsert_latest(spark, spark.createDataFrame([(3, 12, "Internal", None)], schema), path)
+    assert sorted(r.posting_id for r in third.collect()) == [1, 3]
+
+
 def _union_find(edges):
     parent = {}
 
@@ -101,6 +116,23 @@ def test_edit_distance_matches_brute_force(spark):
     assert got == want
 
 
+def test_long_names_match_from_few_keys(spark):
+    rng = random.Random(5)
+    right = ["".join(rng.choice("ABCDE ") for _ in range(rng.randrange(50, 62))) for _ in range(40)]
+
+    def edited(s):
+        for _ in range(rng.randrange(1, 4)):
+            i = rng.randrange(len(s))
+            s = s[:i] + rng.choice(["", "X", "X" + s[i]]) + s[i + 1 :]
+        return s
+
+    left = [edited(s) for s in right for _ in range(5)]
+    ldf, rdf = (spark.createDataFrame([(x,) for x in names], f"{c} string") for c, names in (("a", left), ("b", right)))
+    got = {(r.a, r.b, r.distance) for r in within_edit_distance(ldf, "a", rdf, "b", 2).collect()}
+    assert got == {(a, b, _lev(a, b)) for a, b in itertools.product(left, right) if 1 <= _lev(a, b) <= 2}
+    assert len(probe_keys(F.col("a"), 2)) < 20
+
+
 def _title_v2(s):
     s = s.upper().strip("#?*- ")
     return s[:-1] if s.endswith("(") else s

@@ -12,7 +12,7 @@ from tablescrub.jobs import sampling
 from tablescrub.operators.sampling import draw_sample
 from tablescrub.sources.csv import read_csv, write_csv
 
-EDGE_VALUES = [" a ", "", None, 'x "q", y', "l1\nl2", "\ttab\t", "\\", "trailing\n"]
+EDGE_VALUES = [" a ", "", None, 'x "q", y', "l1\nl2", "\ttab\t", "\\", "\\N", "\\\\N", "trailing\n"]
 
 
 def test_csv_round_trip_keeps_every_value(spark, scratch_dir):

@@ -3,6 +3,7 @@ restartable multi-dataset runs."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablescrub.jobs import cleaning, common
@@ -86,14 +87,37 @@ def test_resumed_run_skips_finished_and_discards_partial_output(spark, scratch_d
     specs = _write_tables(spark, scratch_dir)
     catalog = TableCatalog(spark, scratch_dir)
     run = scratch_dir + "/run"
-    # A first run stopped after the first dataset.
-    first = clean_many_resumable(spark, catalog, specs[:1], run).collect()
-    attempt_a = first[0].attempt
+
+    class Stopping(TableCatalog):
+        def read(self, name):
+            if name == "t2":
+                raise RuntimeError("stopped")
+            return super().read(name)
+
+    with pytest.raises(RuntimeError):
+        clean_many_resumable(spark, Stopping(spark, scratch_dir), specs, run, max_parallel=1)
     # The interrupted second dataset left a partial file behind.
-    spark.createDataFrame([(99, 99.0)], "id int, salary float").write.parquet(run + "/tables/b")
+    tables = run + "/run-00000001/tables"
+    spark.createDataFrame([(99, 99.0)], "id int, salary float").write.parquet(tables + "/b")
     records = {r.dataset_id: r for r in clean_many_resumable(spark, catalog, specs, run).collect()}
-    assert records["a"].attempt == attempt_a
-    assert sorted(r.id for r in spark.read.parquet(run + "/tables/b").collect()) == [1, 2]
+    assert records["a"].attempt != records["b"].attempt == records["c"].attempt
+    assert sorted(r.id for r in spark.read.parquet(tables + "/b").collect()) == [1, 2]
     assert (records["b"].rows_in, records["b"].rows_out, records["c"].status) == (3, 2, "failed")
-    again = {r.dataset_id: r.attempt for r in clean_many_resumable(spark, catalog, specs, run).collect()}
-    assert again["a"] == attempt_a and again["b"] == records["b"].attempt
+
+
+def test_a_finished_run_is_followed_by_a_fresh_one(spark, scratch_dir):
+    specs = _write_tables(spark, scratch_dir)
+    catalog = TableCatalog(spark, scratch_dir)
+    first = clean_many_resumable(spark, catalog, specs, scratch_dir + "/run")
+    spark.createDataFrame([(7, "5")], "id int, salary string").write.mode("append").parquet(scratch_dir + "/t2.parquet")
+    second = clean_many_resumable(spark, catalog, specs, scratch_dir + "/run")
+    rows = [{r.dataset_id: r.rows_in for r in run.collect()} for run in (first, second)]
+    assert rows == [{"a": 3, "b": 3, "c": None}, {"a": 3, "b": 4, "c": None}]
+
+
+def test_title_rule_runs_after_the_filter_and_only_if_read(spark, capsys):
+    df = spark.createDataFrame([(" clerk(", "5"), ("x", "-1")], "job_title string, salary string")
+    cleaned = clean_table(df, DatasetSpec("t", "t")).df
+    assert [tuple(r) for r in cleaned.collect()] == [("CLERK", 5.0)]
+    cleaned.groupBy("salary").count().explain()
+    assert "upper" not in capsys.readouterr().out
