@@ -6,131 +6,187 @@ words, with the same smoothing and over one shared vocabulary, so their losses
 can be compared word by word (Moore and Lewis, "Intelligent Selection of
 Language Model Training Data", 2010).
 
-Counts cover every word of every document and are gathered by Spark. A word
-or pair gets its own probability if it makes up at least ``MIN_SHARE`` of all
-words; there can be at most ``1 / MIN_SHARE`` of those, which is what bounds
-the models sent to the tasks. Rarer words share one entry, and rarer pairs
-back off.
+Every word and every pair has its own counts, however rare. They grow with the
+corpus, so they stay in Spark: the pairs of each document are joined to the
+losses of pairs and summed up. Only pairs that make up at least
+``COMMON_SHARE`` of all words, at most ``1 / COMMON_SHARE`` of them, are sent
+to the tasks, which spares these most frequent ones the shuffle.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescrub.operators.prefilter import maybe_in
 from tablescrub.scratch import Scratch
 
-MIN_SHARE = 1e-5
+COMMON_SHARE = 1e-5
 PAIR_WEIGHT = 0.6
-_FLUSH = 500_000
+STRENGTH = 10.0  # how many words' worth of single-word chances a pair's chance starts from
+START = 0  # stands before the first word of a text
+_FLUSH = 2_000_000
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def words_of(text: str | None) -> list[str]:
-    return text.lower().split() if text else []
+def word_hashes(text: str | None, known: dict[str, int]) -> np.ndarray:
+    """A hash for each lower-case word of a text; ``known`` caches them."""
+    words = text.lower().split() if text else []
+    if len(known) > 300_000:
+        known.clear()
+    for word in set(words).difference(known):
+        known[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
-def _count(df: DataFrame, text_col: str, kind: str, items: Callable[[list[str]], object]) -> DataFrame:
-    """``(item, n)`` over all rows; tasks add up before anything is shuffled."""
+def _before(words: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.full(1, START, np.uint64), words[:-1]])[: len(words)]
+
+
+def _codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first * _MIX + second
+
+
+def _count(df: DataFrame, text_col: str) -> DataFrame:
+    """``(first, second, n)`` of all pairs; tasks add up before anything is shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, int] = {}
+        held: list[np.ndarray] = []
+        size = 0
+
+        def flush() -> pa.RecordBatch:
+            second = np.concatenate(held)
+            first = np.concatenate([_before(words) for words in held])
+            _, at, n = np.unique(_codes(first, second), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(first[at].view(np.int64)), pa.array(second[at].view(np.int64)), pa.array(n)], ["first", "second", "n"])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
         for batch in batches:
-            for text in batch[text_col]:
-                counts.update(items(words_of(text)))
-                if len(counts) > _FLUSH:
-                    yield pd.DataFrame({"item": list(counts), "n": list(counts.values())})
-                    counts.clear()
-        if counts:
-            yield pd.DataFrame({"item": list(counts), "n": list(counts.values())})
+            for text in batch.column(0):
+                held.append(word_hashes(text.as_py(), known))
+                size += len(held[-1])
+                if size > _FLUSH:
+                    yield flush()
+                    held, size = [], 0
+        if size:
+            yield flush()
 
-    return df.select(text_col).mapInPandas(run, f"item {kind}, n long").groupBy("item").agg(F.sum("n").alias("n"))
+    return df.select(text_col).mapInArrow(run, "first long, second long, n long")
 
 
 @dataclass
 class Models:
-    """Log-probabilities under the target (row 0) and the background (row 1).
-    Word 0 stands for all rare words."""
-
-    vocabulary: dict[str, int]
-    pairs: np.ndarray  # sorted codes: first word * size + second word
-    word_logs: np.ndarray
-    word_chances: np.ndarray
-    pair_chances: np.ndarray
-
-    def losses(self, text: str | None) -> tuple[int, float, float]:
-        """Words of a text and its mean loss per word under both models."""
-        ids = word_ids(words_of(text), self.vocabulary)
-        if not len(ids):
-            return 0, 0.0, 0.0
-        total = -self.word_logs[:, ids[0]]
-        if len(ids) > 1:
-            codes = ids[:-1] * (len(self.vocabulary) + 1) + ids[1:]
-            at = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
-            known = self.pairs[at] == codes
-            chance = (1 - PAIR_WEIGHT) * self.word_chances[:, ids[1:]] + PAIR_WEIGHT * np.where(known, self.pair_chances[:, at], self.word_chances[:, ids[1:]])
-            total = total - np.log(chance).sum(axis=1)
-        return len(ids), float(total[0] / len(ids)), float(total[1] / len(ids))
-
-
-def word_ids(words: list[str], vocabulary: dict[str, int]) -> np.ndarray:
-    return np.fromiter((vocabulary.get(w, 0) for w in words), np.int64, len(words))
-
-
-def fit_models(target: DataFrame, background: DataFrame, text_col: str = "text", min_share: float = MIN_SHARE) -> Models:
+    """Counts under the target and the background, of every pair and word."""
+
+    background: DataFrame
+    pairs: DataFrame  # first, second, target, every
+    words: DataFrame  # word, target, every
+    totals: tuple[int, int, int]  # target words, background words, different words
+
+
+def _summed(counts: DataFrame, *by: str) -> DataFrame:
+    return counts.groupBy(*by).agg(F.sum("target").alias("target"), F.sum("every").alias("every"))
+
+
+def fit_models(target: DataFrame, background: DataFrame, text_col: str = "text") -> Models:
     """Count both models. Without any target text the two are equal."""
     scratch = Scratch(background.sparkSession)
-
-    def both(kind: str, items: Callable[[list[str]], object]) -> DataFrame:
-        wanted = _count(target, text_col, kind, items).withColumnRenamed("n", "target")
-        every = scratch.keep(_count(background, text_col, kind, items))
-        least = (every.agg(F.sum("n")).first()[0] or 0) * min_share
-        return every.where(F.col("n") >= least).join(wanted, "item", "left").select("item", F.coalesce("target", F.lit(0)).alias("target"), "n")
-
-    rows = sorted(both("string", lambda words: words).collect())
-    vocabulary = {word: k + 1 for k, (word, _, _) in enumerate(rows)}
-    size = len(vocabulary) + 1
-
-    def pair_codes(words: list[str]) -> list[int]:
-        ids = word_ids(words, vocabulary)
-        return (ids[:-1] * size + ids[1:]).tolist()
-
-    pairs = sorted(both("long", pair_codes).collect())
-    # A start, so that every word and pair has some chance under both models.
-    words = np.ones((2, size))
-    for k, (_, wanted, every) in enumerate(rows):
-        words[:, k + 1] += (wanted, every)
-    totals = [_count(df, text_col, "string", lambda words: {"": len(words)}).first() for df in (target, background)]
-    words[:, 0] = np.maximum(1.0, np.array([t[1] if t else 0 for t in totals]) - words[:, 1:].sum(axis=1))
+    wanted = _count(target, text_col).select("first", "second", F.col("n").alias("target"), F.lit(0).cast("long").alias("every"))
+    every = _count(background, text_col).select("first", "second", F.lit(0).cast("long").alias("target"), F.col("n").alias("every"))
+    pairs = scratch.keep(_summed(wanted.unionByName(every), "first", "second"))
+    words = scratch.keep(_summed(pairs.withColumnRenamed("second", "word"), "word"))
+    totals = words.agg(F.sum("target"), F.sum("every"), F.count(F.lit(1))).first()
     if not totals[0]:
-        words[0] = words[1]
-    chances = words / words.sum(axis=1, keepdims=True)
-    codes = np.array([code for code, _, _ in pairs] or [-1], np.int64)
-    counts = np.array([(wanted, every) for _, wanted, every in pairs] or [(0, 0)], float).T
-    first, second = codes // size, codes % size
-    strength = 10.0
-    pair_chances = (counts + strength * chances[:, second]) / (words[:, first] + strength)
-    return Models(vocabulary, codes, np.log(chances), chances, pair_chances)
+        pairs, words = (t.withColumn("target", F.col("every")) for t in (pairs, words))
+    return Models(background, pairs, words, (totals[0] or totals[1] or 0, totals[1] or 0, totals[2]))
 
 
-def score_difference(df: DataFrame, models: Models, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, words, target_loss, background_loss, difference)`` for every
-    row; a negative difference means the text is more like the target. Null
-    and empty texts have no words and losses of 0."""
+def _pair_losses(pairs: DataFrame, models: Models) -> DataFrame:
+    """``(first, second, every, target_loss, background_loss)`` of each pair."""
+    target, every, different = models.totals
+
+    def counts(side: str) -> DataFrame:
+        return models.words.select(F.col("word").alias(side), F.col("target").alias(f"{side}_target"), F.col("every").alias(f"{side}_every"))
 
-    @F.pandas_udf("words long, target_loss double, background_loss double")
-    def losses(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([models.losses(t) for t in texts], columns=["words", "target_loss", "background_loss"])
+    def loss(kind: str, total: int) -> Column:
+        # A start, so that every word, and any unknown one, has some chance under both models.
+        word = (F.coalesce(f"second_{kind}", F.lit(0)) + 1.0) / (total + different + 1.0)
+        pair = (F.col(kind) + STRENGTH * word) / (F.coalesce(f"first_{kind}", F.lit(0)) + STRENGTH)
+        return -F.log(F.when(F.col("first") == START, word).otherwise((1 - PAIR_WEIGHT) * word + PAIR_WEIGHT * pair))
 
-    scored = df.select(id_col, losses(F.col(text_col)).alias("__l")).select(id_col, "__l.*")
-    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+    joined = pairs.join(counts("second"), "second", "left").join(counts("first"), "first", "left")
+    return joined.select("first", "second", "every", loss("target", target).alias("target_loss"), loss("every", every).alias("background_loss"))
+
+
+def score_difference(df: DataFrame, models: Models, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id_col, words, target_loss, background_loss, difference)`` for every
+    row, with mean losses per word; a negative difference means the text is
+    more like the target. Null and empty texts have no words and losses of 0."""
+    pairs = models.pairs
+    if df is not models.background:
+        none = F.lit(0).cast("long")
+        unseen = _count(df, text_col).select("first", "second", none.alias("target"), none.alias("every"))
+        pairs = _summed(pairs.unionByName(unseen), "first", "second")
+    least = max(1.0, models.totals[1] * COMMON_SHARE)
+    common = _pair_losses(models.pairs.where(F.col("every") >= least), models).toPandas()
+    codes = _codes(common["first"].to_numpy(np.int64).view(np.uint64), common["second"].to_numpy(np.int64).view(np.uint64))
+    order = np.argsort(codes)
+    codes = np.append(codes[order], np.uint64(0))
+    losses = np.append(common[["target_loss", "background_loss"]].to_numpy(float)[order], [[0.0, 0.0]], axis=0)
+    sent = df.sparkSession.sparkContext.broadcast((codes, losses))
+    kind = df.schema[id_col].dataType.simpleString()
+    names = ["__row", "__id", "first", "second", "__n", "__words", "__target", "__background"]
+    types = ["long", kind, "long", "long", "long", "long", "double", "double"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, losses = sent.value
+        known: dict[str, int] = {}
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                parts = []
+                for row, text in enumerate(batch.column(2)):
+                    second = word_hashes(text.as_py(), known)
+                    first = _before(second)
+                    own, place, n = np.unique(_codes(first, second), return_index=True, return_counts=True)
+                    at = np.searchsorted(codes[:-1], own)
+                    here = (codes[at] == own) & (at < len(codes) - 1)
+                    there = place[~here]
+                    # One row more than there are rare pairs holds what is known here; it meets no pair.
+                    size = len(there) + 1
+                    sums = np.zeros((size, 2))
+                    sums[0] = n[here] @ losses[at[here]]
+                    seen = np.zeros(size, np.int64)
+                    seen[0] = len(second)
+                    spread = np.full(1, xxhash.xxh64_intdigest(str(start + row)), np.uint64)
+                    parts.append((np.full(size, row), np.append(spread, first[there]), np.append(spread, second[there]), np.append(0, n[~here]), seen, sums))
+                rows, first, second, n, seen, sums = (np.concatenate(p) for p in zip(*parts))
+                # The id travels once per document.
+                ids = batch.column(1).take(pa.array(rows, mask=n > 0))
+                columns = [batch.column(0).take(pa.array(rows)), ids, first.view(np.int64), second.view(np.int64), n, seen, sums[:, 0].copy(), sums[:, 1].copy()]
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+
+    numbered = df.select(F.monotonically_increasing_id().alias("__row"), F.col(id_col).alias("__id"), F.col(text_col).alias("__text"))
+    found = numbered.mapInArrow(run, ", ".join(f"{n} {t}" for n, t in zip(names, types)))
+    # A hash of both words is all that travels of a pair.
+    pair = F.xxhash64("first", "second").alias("__pair")
+    known = _pair_losses(pairs, models).select(pair, "target_loss", "background_loss")
+    joined = found.select(pair, *[n for n in names if n not in ("first", "second")]).join(known, "__pair", "left")
+
+    def mean(here: str, there: str) -> Column:
+        total = F.sum(F.col(here) + F.when(F.col("__n") > 0, F.col("__n") * F.col(there)).otherwise(0.0))
+        return (total / F.greatest(F.sum("__words"), F.lit(1))).alias(there)
+
+    scored = joined.groupBy("__row").agg(
+        F.max("__id").alias(id_col), F.sum("__words").alias("words"), mean("__target", "target_loss"), mean("__background", "background_loss")
+    )
+    return scored.drop("__row").withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
