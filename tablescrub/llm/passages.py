@@ -1,12 +1,14 @@
 """Passages that repeat across documents.
 
-Texts are cut into paragraph-sized passages of ``PASSAGE_WORDS`` words whose
-starts depend on the words alone: in every stretch of ``_STRIDE`` places, the
-one with the smallest hash. A repeated stretch of 50 words thus always holds a
-passage that starts at the same word in every document, wherever line breaks
-fall. Passages get MinHash values in bands, as many as the wanted recall
-needs. Those that share a band are verified by the exact Jaccard similarity of
-their five-word shingles, and linked passages form one group.
+Every paragraph, which is a line of at least ``SHINGLE_WORDS`` words, is a
+passage. For repeats that cross line breaks, texts are also cut into windows of
+``WINDOW_WORDS`` words whose starts depend on the words alone: in every stretch
+of ``_STRIDE`` places, the one with the smallest hash. A repeated stretch of 50
+words thus always holds a window that starts at the same word in every
+document, wherever line breaks fall. Passages get MinHash values in bands, as
+many as the wanted recall needs. Those that share a band are verified by the
+exact Jaccard similarity of all their five-word shingles, and linked passages
+form one group.
 """
 
 from __future__ import annotations
@@ -25,12 +27,13 @@ from tablescrub.operators.prefilter import maybe_in
 from tablescrub.scratch import Scratch
 
 SHINGLE_WORDS = 5
-PASSAGE_WORDS = 24
+WINDOW_WORDS = 24
 MIN_SIMILARITY = 0.8
-_SHINGLES = PASSAGE_WORDS - SHINGLE_WORDS + 1
-_STRIDE = 50 - PASSAGE_WORDS + 1
+_SHINGLES = WINDOW_WORDS - SHINGLE_WORDS + 1
+_STRIDE = 50 - WINDOW_WORDS + 1
 _ROWS = 2  # MinHash values in a band
 _BLOCK = 1024  # different passages of one band compared in one go
+_BLOCK_SHINGLES = 1_000_000  # and about how many shingles they may have
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -47,15 +50,17 @@ def _scramble(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * _MIX
 
 
-def passages(text: str | None, known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """First words of a text's passages, and a row of shingle hashes for each.
+def passages(text: str | None, known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words of a text's passages, how many shingles each has, and the
+    shingle hashes of the whole text, one for each word that starts one.
 
-    A text shorter than a passage is one passage, whose last shingle repeats;
-    one shorter than a shingle has none. ``known`` caches hashes of words.
+    A text shorter than a window is one window; one shorter than a shingle has
+    no passages. ``known`` caches hashes of words.
     """
-    words = text.lower().encode("utf-8", "replace").split() if text else []
+    lines = [line.split() for line in text.lower().encode("utf-8", "replace").split(b"\n")] if text else []
+    words = [word for line in lines for word in line]
     if len(words) < SHINGLE_WORDS:
-        return np.zeros(0, np.int64), np.zeros((0, _SHINGLES), np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     if len(known) > 300_000:
         known.clear()
     for word in set(words).difference(known):
@@ -66,37 +71,42 @@ def passages(text: str | None, known: dict[bytes, int]) -> tuple[np.ndarray, np.
     for k in range(1, SHINGLE_WORDS):
         shingles = _scramble(shingles) + hashes[k : count + k]
     shingles = _scramble(shingles)
-    if count <= _SHINGLES:
-        return np.zeros(1, np.int64), np.pad(shingles, (0, _SHINGLES - count), mode="edge")[None]
-    last = count - _SHINGLES
-    windows = np.lib.stride_tricks.sliding_window_view(shingles[: last + 1], min(_STRIDE, last + 1))
-    starts = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return starts, np.lib.stride_tricks.sliding_window_view(shingles, _SHINGLES)[starts]
-
-
-def band_values(shingles: np.ndarray) -> np.ndarray:
-    """One number per passage and band; equal shingle sets get equal ones."""
+    last = max(0, count - _SHINGLES)
+    places = np.lib.stride_tricks.sliding_window_view(shingles[: last + 1], min(_STRIDE, last + 1))
+    windows = np.unique(places.argmin(axis=1) + np.arange(len(places)))
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    long_enough = lengths >= SHINGLE_WORDS
+    starts = np.concatenate([windows, (np.cumsum(lengths) - lengths)[long_enough]])
+    sizes = np.concatenate([np.full(len(windows), min(count, _SHINGLES)), lengths[long_enough] - SHINGLE_WORDS + 1])
+    # A line can be a window as well.
+    different = np.unique(np.stack([starts, sizes]), axis=1)
+    return different[0], different[1], shingles
+
+
+def band_values(shingles: np.ndarray, at: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """One number per passage and band; equal shingle sets get equal ones.
+    ``at`` has the places of all passages' shingles, ``firsts`` where in it
+    each passage begins."""
     found = []
     for band in range(BANDS):
-        value = np.full(len(shingles), band, np.uint64)
+        value = np.full(len(firsts), band, np.uint64)
         for row in range(_ROWS):
             salt = _scramble(np.full(1, 1 + band * _ROWS + row, np.uint64))
-            value = _scramble(value ^ _scramble(shingles ^ salt).min(axis=1))
+            value = _scramble(value ^ np.minimum.reduceat(_scramble(shingles ^ salt)[at], firsts))
         found.append(value)
     return np.stack(found, axis=1).view(np.int64)
 
 
-def _identity(shingles: np.ndarray) -> np.ndarray:
-    value = np.zeros(len(shingles), np.uint64)
-    for k in range(shingles.shape[1]):
-        value = _scramble(value) + shingles[:, k]
-    return _scramble(value).view(np.int64)
+def _identity(shingles: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    place = (np.arange(len(shingles)) - np.repeat(firsts, sizes)).astype(np.uint64)
+    sums = np.add.reduceat(_scramble(shingles + place * _MIX), firsts)
+    return _scramble(sums + sizes.astype(np.uint64)).view(np.int64)
 
 
 def _cut(df: DataFrame, id_col: str, text_col: str, with_shingles: bool) -> DataFrame:
     kind = df.schema[id_col].dataType.simpleString()
-    names = ["__id", "__start", "__p"] + (["__shingles"] if with_shingles else [f"__b{i}" for i in range(BANDS)])
-    types = [kind, "long", "long"] + (["array<long>"] if with_shingles else ["long"] * BANDS)
+    names = ["__id", "__start", "__size", "__p"] + (["__shingles"] if with_shingles else [f"__b{i}" for i in range(BANDS)])
+    types = [kind, "long", "long", "long"] + (["array<long>"] if with_shingles else ["long"] * BANDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
@@ -104,52 +114,57 @@ def _cut(df: DataFrame, id_col: str, text_col: str, with_shingles: bool) -> Data
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
                 cut = [passages(text.as_py(), known) for text in batch.column(1)]
-                rows = np.repeat(np.arange(len(cut)), [len(starts) for starts, _ in cut])
+                rows = np.repeat(np.arange(len(cut)), [len(starts) for starts, _, _ in cut])
                 if not len(rows):
                     continue
-                shingles = np.concatenate([s for _, s in cut])
-                columns = [batch.column(0).take(pa.array(rows)), pa.array(np.concatenate([s for s, _ in cut])), pa.array(_identity(shingles))]
+                starts, sizes, shingles = (np.concatenate(part) for part in zip(*cut))
+                lengths = np.array([len(own) for _, _, own in cut])
+                ends = np.cumsum(sizes)
+                firsts = ends - sizes
+                at = np.repeat(starts + (np.cumsum(lengths) - lengths)[rows] - firsts, sizes) + np.arange(ends[-1])
+                flat = shingles[at]
+                columns = [batch.column(0).take(pa.array(rows)), pa.array(starts), pa.array(sizes), pa.array(_identity(flat, firsts, sizes))]
                 if with_shingles:
-                    flat = pa.array(shingles.view(np.int64).ravel())
-                    columns.append(pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * _SHINGLES, pa.int32()), flat))
+                    columns.append(pa.ListArray.from_arrays(pa.array(np.append(firsts, ends[-1]), pa.int32()), pa.array(flat.view(np.int64))))
                 else:
-                    columns += [pa.array(np.ascontiguousarray(band)) for band in band_values(shingles).T]
+                    columns += [pa.array(np.ascontiguousarray(band)) for band in band_values(shingles, at, firsts).T]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return df.select(id_col, text_col).mapInArrow(run, ", ".join(f"{n} {t}" for n, t in zip(names, types)))
 
 
-def _links_of(ids: np.ndarray, shingles: np.ndarray) -> list[tuple[int, int]]:
+def _links_of(ids: list[int], sets: list[frozenset]) -> list[tuple[int, int]]:
     """Links that connect all passages of a block that are similar enough,
     directly or through others: no more links than passages."""
-    group = np.arange(len(ids))
-    sets = [frozenset(row) for row in shingles.tolist()]
-    holders: dict[int, list[int]] = {}
+    groups: list[list[int]] = []
     links = []
     for row, own in enumerate(sets):
-        shared: dict[int, int] = {}
-        for shingle in own:
-            for other in holders.get(shingle, ()):
-                shared[other] = shared.get(other, 0) + 1
-            holders.setdefault(shingle, []).append(row)
-        for other, both in shared.items():
-            if group[other] != group[row] and both >= MIN_SIMILARITY * (len(own) + len(sets[other]) - both):
-                group[group == group[row]] = group[other]
-                links.append((int(ids[other]), int(ids[row])))
+        joined, apart = [row], []
+        for group in groups:
+            # One similar member is enough to join a group.
+            for other in group:
+                few, many = sorted((len(own), len(sets[other])))
+                if few >= MIN_SIMILARITY * many and (both := len(own & sets[other])) >= MIN_SIMILARITY * (few + many - both):
+                    links.append((ids[other], ids[row]))
+                    joined += group
+                    break
+            else:
+                apart.append(group)
+        groups = [*apart, joined]
     return links
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                yield from zip(*(c.to_pylist() for c in batch.slice(at, 2000).columns))
+            plain = zip(*(batch.column(k).to_pylist() for k in range(4)))
+            for row, shingles in zip(plain, batch.column(4)):
+                yield *row, frozenset(shingles.values.to_numpy().tolist())
 
     links: list[tuple[int, int]] = []
     for _, block in groupby(rows(), key=lambda row: row[:3]):
-        _, _, _, ids, shingles = zip(*block)
-        if len(ids) > 1:
-            links += _links_of(np.array(ids), np.array(shingles))
+        _, _, _, ids, sets = zip(*block)
+        links += _links_of(ids, sets)
         if len(links) > 100_000:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["__l", "__r"])
             links = []
@@ -160,12 +175,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _similar(units: DataFrame, df: DataFrame, id_col: str, text_col: str, scratch: Scratch) -> DataFrame:
     """Links between different passages that share a band and are similar."""
     bands = F.explode(F.array(*[f"__b{i}" for i in range(BANDS)])).alias("__key")
-    keyed = units.select("__p", bands)
+    keyed = units.select("__p", "__size", bands)
     met = scratch.keep(
         keyed.groupBy("__key").agg(F.min("__p").alias("__low"), F.max("__p").alias("__high")).where("__low < __high").select("__key")
     )
     members = scratch.keep(maybe_in(keyed, F.col("__key"), met, F.col("__key")).join(met, "__key").distinct())
-    sizes = members.groupBy("__key").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("__blocks"))
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / _BLOCK), F.ceil(F.sum("__size") / _BLOCK_SHINGLES))
+    sizes = members.groupBy("__key").agg(blocks.cast("int").alias("__blocks"))
     wanted = members.select("__p").distinct()
     # One document per wanted passage is enough to read its shingles from.
     homes = maybe_in(units, F.col("__p"), wanted, F.col("__p")).join(wanted, "__p").groupBy("__p").agg(F.min("__id").alias("__id"))
@@ -184,9 +200,9 @@ def _similar(units: DataFrame, df: DataFrame, id_col: str, text_col: str, scratc
 
 
 def repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, start, passage, kept)``: every passage that occurs in more
-    than one document or is at least ``MIN_SIMILARITY`` like one in another,
-    by its first word; ``passage`` names its group, and ``kept`` marks the
+    """``(id_col, start, words, passage, kept)``: every passage that occurs in
+    more than one document or is at least ``MIN_SIMILARITY`` like one in
+    another, by its first word and length; ``passage`` names its group, and ``kept`` marks the
     document with the group's smallest id, while the others can have it
     removed.
 
@@ -201,12 +217,14 @@ def repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeated = often.join(groups.withColumnRenamed("node", "__p"), "__p", "left").where((F.col("__n") > 1) | F.col("component").isNotNull())
     named = scratch.keep(repeated.select("__p", F.coalesce("component", "__p").alias("passage")))
     members = scratch.keep(
-        maybe_in(units.select("__id", "__start", "__p"), F.col("__p"), named, F.col("__p")).join(named, "__p").select("__id", "__start", "passage")
+        maybe_in(units.select("__id", "__start", "__size", "__p"), F.col("__p"), named, F.col("__p"))
+        .join(named, "__p")
+        .select("__id", "__start", (F.col("__size") + SHINGLE_WORDS - 1).alias("words"), "passage")
     )
     # Neighbouring passages of one document overlap and are alike, so a group must span documents.
     firsts = members.groupBy("passage").agg(F.min("__id").alias("__first"), F.max("__id").alias("__last")).where("__first < __last")
     return members.join(firsts, "passage").select(
-        F.col("__id").alias(id_col), F.col("__start").alias("start"), "passage", F.col("__id").eqNullSafe(F.col("__first")).alias("kept")
+        F.col("__id").alias(id_col), F.col("__start").alias("start"), "words", "passage", F.col("__id").eqNullSafe(F.col("__first")).alias("kept")
     )
 
 

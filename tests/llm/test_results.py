@@ -104,6 +104,27 @@ def test_passages_and_benchmark_items_inside_lines_are_found(spark):
     assert [(r.doc_id, r.item_id, r.similarity) for r in decontaminate.find_passages(df, bench).collect()] == [(8, 1, 1.0)]
 
 
+def test_short_and_edited_paragraphs_are_found_in_other_surroundings(spark):
+    rng = random.Random(8)
+
+    def numbered(count):
+        return [f"{w}{rng.randrange(999)}" for w in prose(rng, count).split()]
+
+    texts, expected = [], set()
+    for k in range(30):
+        own = numbered((8, 20, 60)[k % 3])
+        edited = own[:30] + ["other"] + own[31:] if len(own) == 60 else own
+        for part in (own, edited):
+            before = numbered(40 + k)
+            expected.add((len(texts), len(before), len(own)))
+            texts.append("\n".join(" ".join(p) for p in (before, part, numbered(50))))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.words) for r in passages.repeated_passages(df).collect()}
+    # Edited paragraphs meet with the chance that the bands are made for.
+    assert {p for p in expected if p[2] < 60} <= found
+    assert len(expected - found) <= 2
+
+
 def test_packing_round_trip(spark):
     folder = os.environ["TOKENIZER_DIR"]
     ranks = os.path.join(folder, packing.RANKS_FILE)
