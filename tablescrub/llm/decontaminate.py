@@ -77,11 +77,18 @@ def find_passages(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", t
     word match nothing. An item of fewer than five words is one shingle, and
     is found where a document has exactly these words in a row. Documents that
     share an id are reported once, and those without an id under a null id.
+    Rows that repeat an item change nothing; different texts under one item id,
+    or without one, are compared each by itself.
     """
     scratch = Scratch(df.sparkSession)
-    items = scratch.keep(
+    named = scratch.keep(
         benchmark.select("item_id", words_of(F.col("text")).alias("__words"))
         .where(F.size("__words") > 0)
+        .withColumn("__item", F.xxhash64("__words"))
+    )
+    items = scratch.keep(
+        named.select("__item", "__words")
+        .dropDuplicates(["__item"])
         .withColumn("__size", F.size("__words"))
         .withColumn("__short", F.least("__size", F.lit(SHINGLE_WORDS)))
     )
@@ -111,21 +118,21 @@ def find_passages(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", t
     # Equal passages are compared once, however many documents hold them.
     different = cut.dropDuplicates(["__window"]).select("__window", "__size", "__words")
     window_weights = scratch.keep(_weighted(different, "__window", "__words"))
-    item_weights = scratch.keep(_weighted(items, "item_id", "__words"))
+    item_weights = scratch.keep(_weighted(items, "__item", "__words"))
     found = _fingerprints(window_weights, "__window").join(different.select("__window", "__size"), "__window")
-    known = _fingerprints(item_weights, "item_id").join(items.select("item_id", "__size"), "item_id")
-    probes = known.select("item_id", "__size", F.col("__print").alias("__item_print"), F.col("__total").alias("__item_total"), F.inline(_block_values(MAX_BITS // _BLOCKS)))
+    known = _fingerprints(item_weights, "__item").join(items.select("__item", "__size"), "__item")
+    probes = known.select("__item", "__size", F.col("__print").alias("__item_print"), F.col("__total").alias("__item_total"), F.inline(_block_values(MAX_BITS // _BLOCKS)))
     blocks = found.select("__window", "__size", "__print", "__total", F.inline(_block_values(0)))
     pairs = (
         blocks.join(probes, ["__size", "__block", "__value"])
         .where(F.bit_count(F.col("__print").bitwiseXOR(F.col("__item_print"))) <= MAX_BITS)
-        .select("__window", "item_id", "__total", "__item_total")
+        .select("__window", "__item", "__total", "__item_total")
         .distinct()
     )
     shared = (
         pairs.join(window_weights, "__window")
-        .join(item_weights.select("item_id", "__s", F.col("__n").alias("__m")), ["item_id", "__s"])
-        .groupBy("__window", "item_id", "__total", "__item_total")
+        .join(item_weights.select("__item", "__s", F.col("__n").alias("__m")), ["__item", "__s"])
+        .groupBy("__window", "__item", "__total", "__item_total")
         .agg(F.sum(F.least("__n", "__m")).alias("__both"))
     )
     alike = F.col("__both") / (F.col("__total") + F.col("__item_total") - F.col("__both"))
@@ -134,6 +141,7 @@ def find_passages(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", t
     return (
         cut.select("__doc", "__start", "__window")
         .join(verified, "__window")
+        .join(named.select("__item", "item_id").distinct(), "__item")
         .groupBy("__doc", "item_id")
         .agg(best)
         .select(F.col("__doc.id").alias(id_col), "item_id", (-F.col("__best.start")).alias("start"), F.col("__best.similarity").alias("similarity"))

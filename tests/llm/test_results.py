@@ -104,6 +104,16 @@ def test_passages_and_benchmark_items_inside_lines_are_found(spark):
     assert [(r.doc_id, r.item_id, r.similarity) for r in decontaminate.find_passages(df, bench).collect()] == [(8, 1, 1.0)]
 
 
+def test_repeated_and_unnamed_benchmark_rows_are_found(spark):
+    rng = random.Random(9)
+    items = [" ".join(f"{w}{rng.randrange(999)}" for w in prose(rng, 30).split()) for _ in range(4)]
+    df = spark.createDataFrame([(k, f"{prose(rng, 20)} {item} {prose(rng, 20)}") for k, item in enumerate(items)], "doc_id long, text string")
+    # Item 1 is listed twice, item 2 has two texts, and the last has no id.
+    rows = [(1, items[0]), (1, items[0]), (2, items[1]), (2, items[2]), (None, items[3])]
+    found = decontaminate.find_passages(df, spark.createDataFrame(rows, "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(0, 1, 20, 1.0), (1, 2, 20, 1.0), (2, 2, 20, 1.0), (3, None, 20, 1.0)}
+
+
 def test_short_and_edited_paragraphs_are_found_in_other_surroundings(spark):
     rng = random.Random(8)
 
@@ -131,6 +141,7 @@ def test_packing_round_trip(spark):
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     rng = random.Random(6)
     texts = [prose(rng, rng.choice((3, 40, 900))) + rng.choice(("", " ünï\u00a0çø\u2003 🙂\r\n\n", "  12,5 $ ")) for _ in range(80)]
+    texts += ["see <|endoftext|> here", "<|endoftext|><|endoftext|>\n"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     packed = packing.pack(packing.tokenize_pieces(df, ranks, size=512), 512).collect()
     for doc_id, text in enumerate(texts):
