@@ -13,6 +13,7 @@ partition holds all that is left over.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -38,12 +39,15 @@ _FLUSH_TOKENS = 2_000_000
 def _encoding(ranks_path: str) -> tiktoken.Encoding:
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as whole:
+        special = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode(text: str | None, ranks_path: str) -> np.ndarray:
-    """Token ids of one text; strings of special tokens are ordinary text."""
-    return np.asarray(_encoding(ranks_path).encode_to_numpy(text, disallowed_special=()) if text else [], "<u4")
+    """Token ids of one text. Strings of special tokens, which the tokenizer's
+    JSON file beside the ranks lists, get the ids of these tokens."""
+    return np.asarray(_encoding(ranks_path).encode_to_numpy(text, allowed_special="all") if text else [], "<u4")
 
 
 def tokenize_pieces(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS) -> DataFrame:
