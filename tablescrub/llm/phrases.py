@@ -110,12 +110,16 @@ def _phrases(texts: DataFrame, size: int, least: int) -> DataFrame:
     words that occurs ``least`` times; words as hashes."""
     names = [f"w{k}" for k in range(size)]
     schema = ", ".join(f"{c} long" for c in (*names, "n"))
-    longest = texts.mapInArrow(partial(_windows, size=size), schema).groupBy(*names).agg(F.sum("n").alias("a"))
-    shorter = longest.rollup(*names[:-1]).agg(F.sum("a").alias("a")).withColumn(names[-1], F.lit(None).cast("long"))
-    # What a rolled-up row has kept is a phrase unless it runs over the end of a piece.
-    whole = F.coalesce(*reversed(names)) != 0
-    frequent = (F.col("a") >= least) | F.col(names[1]).isNull()
-    return longest.unionByName(shorter).where(whole & frequent).select(F.array_compact(F.array(*names)).alias("words"), "a")
+    # All windows that start with the same two words meet in one task, so counts of longer phrases need no other shuffle.
+    together = texts.mapInArrow(partial(_windows, size=size), schema).repartition(*names[:2])
+    longest = together.groupBy(*names).agg(F.sum("n").alias("a"))
+    # Rare phrases end where they become rare, as if the piece did. Their prefixes keep all counts, and few rows are left.
+    counts = {c: F.sum("a").over(Window.partitionBy(*names[: k + 1])) for k, c in enumerate(names[:-1]) if k} | {names[-1]: F.col("a")}
+    counted = longest.select("*", *[n.alias(f"{c}_n") for c, n in counts.items()])
+    cut = counted.select("w0", *[F.when(F.col(f"{c}_n") >= least, F.col(c)).otherwise(0).alias(c) for c in counts], "a")
+    prefixes = cut.rollup(*names).agg(F.sum("a").alias("a"))
+    # What a row has kept is a phrase unless it runs over an end.
+    return prefixes.where(F.coalesce(*reversed(names)) != 0).select(F.array_compact(F.array(*names)).alias("words"), "a")
 
 
 def collocations(
