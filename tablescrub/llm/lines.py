@@ -68,6 +68,18 @@ def counts_differ_by(left: Column, right: Column) -> Column:
     return sum((apart(k) for k in range(1, len(LETTERS))), apart(0))
 
 
+def letter_pairs(line: Column) -> Column:
+    """Which of 64 bits stand for an odd number of a line's pairs of
+    neighbouring characters. An edit changes four pairs, so four bits, at most."""
+
+    def bits(chars: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.size(chars) - 1, F.lit(1)))
+        bit = F.transform(places, lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(F.get(chars, i - 1), F.get(chars, i)).bitwiseAND(F.lit(63))))
+        return F.aggregate(bit, F.lit(0).cast("long"), lambda all_bits, one: all_bits.bitwiseXOR(one))
+
+    return let(F.regexp_extract_all(line, F.lit("(?s)."), F.lit(0)), bits)
+
+
 def edits_within(left: Column, right: Column, most: int) -> Column:
     """Edit distance of two strings, or null if it is above ``most``.
 
@@ -133,21 +145,25 @@ def _near_links(lines: DataFrame, max_edits: int, min_chars: int, scratch: Scrat
     # Grouping by plain numbers keeps one row of keys per different line, combined before the shuffle.
     counts = letter_counts(F.col("__line")).alias("__n")
     keyed = scratch.keep(long_lines.select("__h", counts, *[k.alias(n) for k, n in zip(probes, names)]).distinct())
-    shorter = keyed.select(F.col("__h").alias("__a"), F.col("__n").alias("__an"), F.explode(F.array(*names[: len(index)])).alias("__key"))
-    longer = keyed.select(F.col("__h").alias("__b"), F.col("__n").alias("__bn"), F.explode(F.array(*names)).alias("__key"))
-    # Lines made from one template share segments in all pairs; their letters tell most of them apart within the join.
+    shorter = keyed.select(F.col("__h").alias("__a"), F.col("__n").alias("__an"), F.explode(F.array(*names[: len(index)])).alias("__ak"))
+    longer = keyed.select(F.col("__h").alias("__b"), F.col("__n").alias("__bn"), F.explode(F.array(*names)).alias("__bk"))
     close = (F.col("__a") != F.col("__b")) & (counts_differ_by(F.col("__an"), F.col("__bn")) <= 2 * max_edits)
-    pairs = scratch.keep(
-        shorter.join(longer, "__key").where(close).select(F.least("__a", "__b").alias("__a"), F.greatest("__a", "__b").alias("__b")).distinct()
-    )
-    wanted = pairs.select(F.explode(F.array("__a", "__b")).alias("__h")).distinct()
-    texts = scratch.keep(
-        maybe_in(long_lines.select("__h", "__line"), F.col("__h"), wanted, F.col("__h")).join(wanted, "__h").distinct()
-    )
-    left = texts.select(F.col("__h").alias("__a"), F.col("__line").alias("__left"))
-    right = texts.select(F.col("__h").alias("__b"), F.col("__line").alias("__right"))
+    meets = (F.col("__ak") == F.col("__bk")) & close
+    # Lines made from one template share segments in all pairs, few of which are near. So lines that meet any other
+    # are found first, each once, and their pairs of letters tell which pairs to form.
+    left = scratch.keep(shorter.join(longer, meets, "left_semi").distinct())
+    right = scratch.keep(longer.join(shorter, meets, "left_semi").distinct())
+    wanted = left.select(F.col("__a").alias("__h")).unionByName(right.select(F.col("__b").alias("__h"))).distinct()
+    met = maybe_in(long_lines.select("__h", "__line"), F.col("__h"), wanted, F.col("__h")).join(wanted, "__h").distinct()
+    texts = scratch.keep(met.withColumn("__p", letter_pairs(F.col("__line"))))
+    left = left.join(texts.select(F.col("__h").alias("__a"), F.col("__p").alias("__ap")), "__a")
+    right = right.join(texts.select(F.col("__h").alias("__b"), F.col("__p").alias("__bp")), "__b")
+    alike = F.bit_count(F.col("__ap").bitwiseXOR(F.col("__bp"))) <= 4 * max_edits
+    pairs = scratch.keep(left.join(right, meets & alike).select("__a", "__b").distinct())
+    lefts = texts.select(F.col("__h").alias("__a"), F.col("__line").alias("__left"))
+    rights = texts.select(F.col("__h").alias("__b"), F.col("__line").alias("__right"))
     near = edits_within(F.col("__left"), F.col("__right"), max_edits).isNotNull()
-    return pairs.join(left, "__a").join(right, "__b").where(near).select("__a", "__b")
+    return pairs.join(lefts, "__a").join(rights, "__b").where(near).select("__a", "__b")
 
 
 def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
