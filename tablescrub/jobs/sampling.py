@@ -8,17 +8,20 @@ draw depends on the input layout.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescrub.jobs import common
-from tablescrub.operators.rules import V1, V2, DateOptions, RuleSet
+from tablescrub.operators.rules import V1, V2, DateOptions, RuleSet, qcol
 from tablescrub.operators.sampling import draw_sample, plan_sample, with_row_key
 from tablescrub.plans import clean_sql as csql
 from tablescrub.plans.batch import run_concurrently
-from tablescrub.plans.clean import clean_table, write_cleaned
+from tablescrub.plans.clean import clean_table, evaluate, plan_rules, write_cleaned
+from tablescrub.scratch import Scratch
 from tablescrub.session import output_dir
+from tablescrub.sources.csv import read_csv, write_csv
 from tablescrub.sources.tables import READ_ERRORS
-from tablescrub.spec import DatasetSpec
+from tablescrub.spec import DATE, DatasetSpec
 
 SEED = 1
 
@@ -81,6 +84,39 @@ def sample_pair_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     return _posting_pair(spark, data_dir, V2)
 
 
+def audit_review_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed audit sample of job postings for reviewers: one CSV file each
+    of the raw sample, of the cleaned one, and of a sheet with each original
+    value beside its cleaned one. The sheet is returned."""
+    ds = common.load_dataset(spark, data_dir, common.JOB_POSTINGS)
+    return write_review(spark, ds.raw, ds.spec, "posting_id", output_dir(spark, "samples/job_postings_review"))
+
+
+def write_review(spark: SparkSession, raw: DataFrame, spec: DatasetSpec, key: str, path: str, rules: RuleSet = V2) -> DataFrame:
+    """Write ``raw``, ``cleaned`` and ``review`` under ``path``, each one CSV file
+    in key order, and return the review sheet as read back.
+
+    The sheet has every sampled row, ``kept`` or not. Columns with a rule come
+    twice, as they were and, ending in ``_cleaned``, as cleaned; a date column
+    that failed its check repeats what was there. Dropped rows have no cleaned
+    values. The sample's size is bounded, so one file each is no bottleneck.
+    """
+    sample = Scratch(spark).keep(draw_sample(raw, plan_sample(raw).fraction, SEED, key=key))
+    plan = plan_rules(sample, spec, rules)
+    ev = evaluate(sample, plan, keep_raw=True)
+    kept, pairs = ev.keep_all(), []
+    for c in sample.columns:
+        if c in plan.rules or c in plan.skipped_date_columns:
+            before = ev.raws.get(c, qcol(c))
+            after = ev.values.get(c, before)
+            after = F.date_format(after, "yyyy-MM-dd") if plan.categories[c] == DATE and c in plan.rules else after
+            pairs += [before.alias(c), F.when(kept, after).alias(f"{c}_cleaned")]
+    sheet = ev.frame.select(qcol(key), kept.alias("kept"), *pairs)
+    for name, df in (("raw", sample), ("cleaned", ev.frame.where(kept).select(*ev.cleaned_columns())), ("review", sheet)):
+        write_csv(df.coalesce(1).sortWithinPartitions(key), f"{path}/{name}", mode="overwrite")
+    return read_csv(spark, f"{path}/review", schema=sheet.schema)
+
+
 PAIRS_SCHEMA = T.StructType(
     [
         T.StructField("dataset_id", T.StringType()),

@@ -15,6 +15,7 @@ finished is never continued: the next call starts a new one.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +32,8 @@ from tablescrub.sources.folders import matching
 from tablescrub.sources.tables import READ_ERRORS, TableCatalog
 from tablescrub.spec import DatasetSpec
 
+_LOG = logging.getLogger(__name__)
+
 OK = "ok"
 FAILED = "failed"
 # Datasets cleaned at the same time; each is its own set of Spark jobs.
@@ -95,7 +98,8 @@ def clean_one(
         raw = catalog.read(spec.table_name)
         plan = plan_rules(raw, spec, rules, date_options)
         counts = write_cleaned(plan, raw, path, mode="overwrite")
-    except READ_ERRORS:
+    except READ_ERRORS as error:
+        _LOG.warning("dataset %s was not cleaned: %s", spec.dataset_id, error)
         return Outcome(spec.dataset_id, spec.table_name, None, None, FAILED, [])
     return Outcome(spec.dataset_id, spec.table_name, counts.rows_in, counts.rows_out, OK, sorted(plan.skipped_date_columns))
 
