@@ -19,6 +19,15 @@ from tablescrub.llm.toxicity import fit_toxicity, labelled_rows, score_toxicity
 from tablescrub.scratch import Scratch
 
 
+_ROW = "__row"
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every document, also for those that
+    have no id: the id with a hash of the text."""
+    return docs.withColumn(_ROW, F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents scored as toxic, by a model learnt from ``labels``."""
     model = fit_toxicity(labelled_rows(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
@@ -28,22 +37,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut every repeated line but its first place out of the texts. No
     document is dropped; one made of repeats only is left with an empty text."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return drop_repeated_lines(_named(docs), _ROW).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the
     smallest id. Rows that repeat an id and a text are one document."""
-    groups = near_duplicates(docs, shingle_words=3, max_distance=3)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    named = _named(docs)
+    groups = near_duplicates(named, _ROW, shingle_words=3, max_distance=3)
+    kept = groups.where(F.col(_ROW) == F.col("component_id")).select(_ROW).distinct()
+    return named.join(kept, _ROW, "left_semi").dropDuplicates([_ROW]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    leaks = found.select(F.col("doc_id").alias("leak_id")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["leak_id"]), "left_anti")
+    named = _named(docs)
+    found = find_passages(named, spark.read.parquet(f"{data_dir}/benchmark.parquet"), _ROW)
+    return named.join(found.select(_ROW).distinct(), _ROW, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
