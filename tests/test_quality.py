@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablescrub.functions.conditions import Condition, ConditionError
 from tablescrub.functions.numeric import to_number
+from tablescrub.jobs.quality import discover_categories
 from tablescrub.operators.constraints import Rule, check_rules
 from tablescrub.operators.history import add_rows, profile_periods
 
@@ -74,3 +75,16 @@ def test_stored_profiles_answer_any_period(spark, scratch_dir):
         count, nulls, estimate = once[month, "v"]
         assert (count, nulls) == (len(own), sum(v is None for _, v, _ in own)) and abs(estimate - different) <= max(2, 0.05 * different)
         assert once[month, "f"][2] == 2
+
+
+def test_columns_are_told_by_their_values(spark):
+    rows = [("1/2/2020", "bronx ", "x", 1, None)] * 9 + [("soon", "Queens", "2020-01-01", 2, " "), (" ", None, "", None, "")]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d int, e string").withColumn("f", F.lit("2020-01-02 03:04:05").cast("timestamp_ntz"))
+    assert {tuple(r) for r in discover_categories(df).collect()} == {
+        ("a", 10, 0.9, 0.0, "DATE"),
+        ("b", 10, 0.0, 1.0, "BOROUGH"),
+        ("c", 10, 0.1, 0.0, None),
+        ("d", 10, 0.0, 0.0, None),
+        ("e", 0, None, None, None),
+        ("f", 11, 1.0, 0.0, "DATE"),
+    }
