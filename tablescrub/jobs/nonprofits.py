@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,16 @@ from tablescrub.functions import category as cat
 from tablescrub.functions.text import normalize_name
 from tablescrub.jobs import common
 from tablescrub.operators.consensus import most_frequent
+from tablescrub.operators.linkage import link
 from tablescrub.operators.rules import ReferenceListOptions
 from tablescrub.plans import clean_sql as csql
+from tablescrub.scratch import Scratch
+
+_LOG = logging.getLogger(__name__)
 
 _PLACE = ("Address", "City", "State", "Postcode")
+# Words for an organisation's legal form, which listings of it may leave out.
+_LEGAL_FORMS = "INC|INCORPORATED|LLC|LTD|LIMITED|CORP|CORPORATION|CO|COMPANY"
 
 
 def tax_number(ein: Column) -> Column:
@@ -59,6 +67,77 @@ def merge_listings(listings: DataFrame) -> DataFrame:
     )
 
 
+def core_name(name: Column) -> Column:
+    """A name without marks, a leading THE and its legal form; null if nothing
+    is left."""
+    words = F.trim(F.regexp_replace(F.upper(name), r"[^\p{L}\p{N}]+", " "))
+    core = F.regexp_replace(F.regexp_replace(words, "^THE ", ""), f"( ({_LEGAL_FORMS}))+$", "")
+    return F.when(core != "", core)
+
+
+def _linkage_fields() -> dict[str, Column]:
+    borough = cat.clean_category_value(F.col("Borough"))
+
+    def plain(c: str) -> Column:
+        text = F.trim(F.regexp_replace(F.upper(c), r"[^\p{L}\p{N}]+", " "))
+        return F.when(~text.isin("", "N A"), text)
+
+    return {
+        "name": core_name(F.col("OrganizationName")),
+        "address": plain("Address"),
+        "postcode": F.nullif(F.regexp_extract("Postcode", r"^\s*(\d{5})", 1), F.lit("")),
+        "city": plain("City"),
+        "borough": F.when(borough != cat.UNSPECIFIED, borough),
+    }
+
+
+def propose_tax_numbers(listings: DataFrame) -> DataFrame:
+    """Each different listing without a usable tax number, with the number
+    (``ein``) of the organisation it most likely belongs to and the
+    ``probability`` of that. Both are null if no organisation is likelier than
+    not."""
+    columns = [c for c in listings.columns if c != "EIN"]
+    number = tax_number(F.col("EIN"))
+    known = listings.where(number.isNotNull()).withColumn("__ein", number)
+    unknown = listings.where(number.isNull()).select(*columns).distinct().withColumn("__row", F.monotonically_increasing_id())
+    unknown = Scratch(listings.sparkSession).keep(unknown)
+    keys = [("name",), ("address", "postcode"), ("name", "postcode"), ("name", "address")]
+    found = link(unknown, "__row", known, "__ein", _linkage_fields(), keys)
+    return unknown.join(found, "__row", "left").select(*columns, F.col("__ein").alias("ein"), "probability")
+
+
+def proposal_accuracy(proposals: DataFrame, hidden: DataFrame, known: DataFrame) -> DataFrame:
+    """``(proposed, reachable, correct, precision, recall)`` over hidden
+    listings. Reachable are those whose own number another listing still
+    carries."""
+    columns = [c for c in proposals.columns if c not in ("ein", "probability")]
+    numbers = known.select(tax_number(F.col("EIN")).alias("__own")).where(F.col("__own").isNotNull()).distinct().withColumn("__held", F.lit(True))
+    truth = hidden.select(*columns, tax_number(F.col("EIN")).alias("__own")).where(F.col("__own").isNotNull()).distinct().join(numbers, "__own", "left")
+    same = [F.col(f"t.`{c}`").eqNullSafe(F.col(f"p.`{c}`")) for c in columns]
+    judged = truth.alias("t").join(proposals.alias("p"), same)
+    right = F.count_if(F.col("ein") == F.col("__own"))
+    return judged.agg(
+        F.count("ein").alias("proposed"),
+        F.count_if("__held").alias("reachable"),
+        right.alias("correct"),
+        F.try_divide(right, F.count("ein")).alias("precision"),
+        F.try_divide(right, F.count_if("__held")).alias("recall"),
+    )
+
+
+def nonprofit_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed tax numbers for listings without one. The numbers of the latest
+    year are hidden from the learning and show how good the proposals are; the
+    log tells precision and recall."""
+    listings = common.catalog(spark, data_dir).read("nonprofits")
+    latest = listings.agg(F.max("FiscalYear")).first()[0]
+    hide = F.coalesce(F.col("FiscalYear") == F.lit(latest), F.lit(False))
+    masked = listings.withColumn("EIN", F.when(~hide, F.col("EIN")))
+    proposals = Scratch(spark).keep(propose_tax_numbers(masked))
+    _LOG.info("tax numbers proposed for hidden listings: %s", proposal_accuracy(proposals, listings.where(hide), masked).first())
+    return proposals
+
+
 # Reference SQL (DuckDB) of what the jobs return.
 NONPROFIT_MASTER_RECORDS_SQL = (
     "WITH r AS (SELECT *, regexp_replace(EIN, '[^0-9]', '', 'g') AS e, "
