@@ -50,9 +50,10 @@ def bucket_totals(df: DataFrame, text_col: str, buckets: int = BUCKETS) -> np.nd
     return totals
 
 
-def _cut(keys: DataFrame, name: str, k: int) -> int:
-    """The k-th largest value of a column of longs, by counting 16 bits at a
-    time; the driver sees at most 65,536 counts a step."""
+def _cut(keys: DataFrame, name: str, k: int) -> tuple[int, int]:
+    """The k-th largest value of a column of longs, and how many rows with this
+    value belong to the k largest. Found by counting 16 bits at a time; the
+    driver sees at most 65,536 counts a step."""
     prefix, wanted = None, k
     for shift in (48, 32, 16, 0):
         digit = F.shiftright(name, shift)
@@ -63,16 +64,17 @@ def _cut(keys: DataFrame, name: str, k: int) -> int:
                 prefix = value
                 break
             wanted -= n
-    return prefix
+    return prefix, wanted
 
 
 def resample(df: DataFrame, wanted: DataFrame, share: float, id_col: str = "doc_id", text_col: str = "text", buckets: int = BUCKETS) -> DataFrame:
     """``(id_col, log_weight)`` of a weighted draw of ``share`` of the rows.
 
     ``wanted`` lists the ids of documents of the wanted kind. Null and empty
-    texts have weight one, a log-weight of 0. Rows are drawn one by one, so a
-    repeated row can be drawn as often as it occurs. The draw is the same each
-    time for the same files.
+    texts have weight one, a log-weight of 0. The noise comes from a hash of id and
+    text, so the draw does not depend on how files are split; rows that repeat
+    both are drawn together, except that at the end only as many of them are
+    taken as are still wanted.
     """
     marks = wanted.select(id_col).distinct()
     texts = df.select(id_col, text_col)
@@ -87,7 +89,7 @@ def resample(df: DataFrame, wanted: DataFrame, share: float, id_col: str = "doc_
             yield pd.Series([float(ratio[hashed_counts(t, buckets)].sum()) for t in texts], dtype="float64")
 
     scratch = Scratch(df.sparkSession)
-    weighed = scratch.keep(df.select(id_col, weigh(F.col(text_col)).alias("log_weight"), F.monotonically_increasing_id().alias("__row")))
+    weighed = scratch.keep(df.select(id_col, weigh(F.col(text_col)).alias("log_weight"), F.xxhash64(id_col, text_col).alias("__row")))
     uniform = (F.pmod(F.xxhash64("__row"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     noisy = F.col("log_weight") - F.log(-F.log(uniform))
     # Whole billionths keep the order of the keys and can be counted by digits.
@@ -95,7 +97,9 @@ def resample(df: DataFrame, wanted: DataFrame, share: float, id_col: str = "doc_
     k = round(weighed.count() * share)
     if k < 1:
         return weighed.select(id_col, "log_weight").limit(0)
-    return keyed.where(F.col("__key") >= _cut(keyed, "__key", k)).select(id_col, "log_weight")
+    least, still = _cut(keyed, "__key", k)
+    drawn = keyed.where(F.col("__key") > least).unionByName(keyed.where(F.col("__key") == least).limit(still))
+    return drawn.select(id_col, "log_weight")
 
 
 def choose_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 Texts are tokenised in one narrow pass and only longer ones are cut. What is
 packed afterwards are small rows of lengths: they are dealt over partitions of
 bounded size, and each partition is packed by best-fit decreasing. Lower
-bounds from dual feasible functions (Martello and Toth's family) certify how
-few sequences a partition could need. A partition at its bound gives up only
-its emptiest sequence, one with a gap more of them; the documents of those
+bounds from dual feasible functions (those of Martello and Toth, and of Fekete
+and Schepers) certify how few sequences a partition could need. A partition at
+its bound gives up only its emptiest sequence, one with a gap more of them, but
+never more rows than its share of the next partition. The documents of those
 sequences are exchanged between partitions and packed again, until one
-partition holds all that is left over.
+partition of bounded size holds all that is left over.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _GROUP_ROWS = 100_000  # rows packed in one task
 _MERGE = 16  # partitions whose leftovers meet in one partition of the next round
+_FRACTIONS = 32  # down to which part of a sequence lengths are rounded for the bound
 _FLUSH_TOKENS = 2_000_000
 
 
@@ -94,15 +96,21 @@ def tokenize_pieces(df: DataFrame, ranks_path: str, id_col: str = "doc_id", text
 
 
 def lower_bound(lengths: np.ndarray, size: int) -> int:
-    """Fewest sequences that ``lengths`` could fit in: the best bound over the
-    dual feasible functions that round lengths above ``size - cut`` up to
-    ``size`` and lengths below ``cut`` down to nothing."""
+    """Fewest sequences that ``lengths`` could fit in: the best bound over two
+    families of dual feasible functions. One rounds lengths above ``size - cut``
+    up to ``size`` and lengths below ``cut`` down to nothing. The other rounds
+    to ``k``-ths of a sequence: of lengths over a quarter, only three fit."""
     counts = np.bincount(lengths, minlength=size + 1)[: size + 1].astype(np.int64)
     number, total = np.cumsum(counts), np.cumsum(counts * np.arange(size + 1))
     cuts = np.arange(size // 2 + 1)
     large = number[-1] - number[size - cuts]
     middle = total[size - cuts] - np.where(cuts > 0, total[cuts - 1], 0)
-    return int((-(-(large * size + middle) // size)).max())
+    best = int((-(-(large * size + middle) // size)).max())
+    for k in range(1, _FRACTIONS + 1):
+        parts, over = np.divmod((k + 1) * np.arange(size + 1), size)
+        weights = np.where(over == 0, k * np.arange(size + 1), parts * size)
+        best = max(best, -int(-(counts @ weights) // (k * size)))
+    return best
 
 
 def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,7 +146,9 @@ def _packer(size: int, level: int, last: bool) -> Callable[[pa.Table], pa.Table]
         settled = np.ones(len(left), bool)
         if not last:
             gap = len(left) - lower_bound(lengths, size)
-            settled[np.argsort(-left, kind="stable")[: 1 + _MERGE * gap]] = False
+            emptiest = np.argsort(-left, kind="stable")[: 1 + _MERGE * gap]
+            rows = np.cumsum(np.bincount(sequence, minlength=len(left))[emptiest])
+            settled[emptiest[: max(1, np.searchsorted(rows, _GROUP_ROWS // _MERGE, "right"))]] = False
         part = table.column("__part")[0].as_py()
         table = table.drop_columns(["__part"])
         table = table.append_column("sequence_id", pa.array((level << 56) + (part << 28) + sequence))
