@@ -7,12 +7,12 @@ combined by day, so what has to be put in order is never more than a calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablescrub.functions import category as cat
 from tablescrub.jobs import common
-from tablescrub.operators.nearby import is_place, pairs_within
+from tablescrub.operators.nearby import distance, following_nearby, is_place
 from tablescrub.plans import clean_sql as csql
 from tablescrub.scratch import Scratch
 
@@ -94,8 +94,9 @@ def requests_near_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspections_after(requests: DataFrame, inspections: DataFrame, metres: float = 500.0) -> DataFrame:
     """See :func:`requests_near_inspections`.
 
-    Only different places are compared, so very many requests or inspections at
-    one address are one comparison. Their days are then put in order per place.
+    Requests of one place and day are looked up once, and inspections of one
+    place and day are one event. Events are numbered by day and id, so that the
+    smallest number is the first inspection.
     """
     scratch = Scratch(requests.sparkSession)
     # Adding zero makes -0.0 and 0.0 one place.
@@ -103,34 +104,35 @@ def inspections_after(requests: DataFrame, inspections: DataFrame, metres: float
         requests.select("RequestId", "ComplaintType", F.col("CreatedDate").alias("day"), *[(F.col(c) + 0.0).alias(a) for c, a in (("Latitude", "lat"), ("Longitude", "lon"))])
         .where(F.col("day").isNotNull() & is_place(F.col("lat"), F.col("lon")))
         .distinct()
+        .withColumn("since", _first_of(F.col("day")))
     )
-    visits = scratch.keep(
+    visits = (
         inspections.select("INSPECTION_ID", F.col("INSPECTION_DATE").alias("day"), *[(F.col(c) + 0.0).alias(a) for c, a in (("LATITUDE", "lat"), ("LONGITUDE", "lon"))])
         .where(F.col("day").isNotNull() & is_place(F.col("lat"), F.col("lon")))
         .groupBy("lat", "lon", "day")
         .agg(F.count(F.lit(1)).alias("n"), F.min("INSPECTION_ID").alias("id"))
     )
-    here = ["lat", "lon"]
-    near = pairs_within(asked, visits, metres).select(
-        F.col("left_lat").alias("at_lat"), F.col("left_lon").alias("at_lon"), F.col("right_lat").alias("lat"), F.col("right_lon").alias("lon"), "distance"
-    )
-    around = near.join(visits, here).groupBy(F.col("at_lat").alias("lat"), F.col("at_lon").alias("lon"), "day").agg(
-        F.sum("n").alias("n"), F.min(F.struct("id", "distance")).alias("first")
-    )
-    days = asked.select(*here, "day").distinct().join(around, [*here, "day"], "full")
-    onwards = Window.partitionBy(*here).orderBy(F.desc("day"))
-    first = F.when(F.col("first").isNotNull(), F.struct("day", "first.id", "first.distance"))
-    following = days.select(*here, "day", F.sum("n").over(onwards).alias("inspections"), F.min(first).over(onwards).alias("next"))
-    return asked.join(following, [*here, "day"]).select(
+    in_day = F.rank().over(Window.partitionBy("day").orderBy("id"))
+    visits = scratch.keep(visits.withColumn("at", _first_of(F.col("day")) + in_day))
+    following = following_nearby(asked, visits, metres)
+    # Places that share a day and an id share a number; the nearest one counts.
+    events = visits.groupBy(F.col("at").alias("next")).agg(F.min("id").alias("id"), F.min("day").alias("next_day"), F.collect_set(F.struct("lat", "lon")).alias("places"))
+    nearest = F.array_min(F.transform("places", lambda p: distance(F.col("lat"), F.col("lon"), p["lat"], p["lon"])))
+    return asked.join(following, ["lat", "lon", "since"], "left").join(events, "next", "left").select(
         "RequestId",
         "ComplaintType",
-        F.coalesce("inspections", F.lit(0)).alias("inspections"),
-        F.col("next.id").alias("next_inspection_id"),
-        F.datediff("next.day", "day").alias("days_until"),
-        F.col("next.distance").alias("distance_m"),
+        F.coalesce("n", F.lit(0)).alias("inspections"),
+        F.col("id").alias("next_inspection_id"),
+        F.datediff("next_day", "day").alias("days_until"),
+        nearest.alias("distance_m"),
     )
 
 
+def _first_of(day: Column) -> Column:
+    """A number below those of all events of this day and above all earlier ones."""
+    return F.unix_date(day).cast("long") * (1 << 40)
+
+
 # Reference SQL (DuckDB) of what the jobs return.
 _REQUESTS = csql.clean_table_sql("service_requests", csql.SERVICE_REQUESTS_COLUMNS, csql.SERVICE_REQUESTS_DATES)
 _VISITS = csql.clean_table_sql("inspections", csql.INSPECTIONS_COLUMNS, csql.INSPECTIONS_DATES)

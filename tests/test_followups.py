@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from tablescrub.jobs import followups, nonprofits, salaries
 from tablescrub.operators import relations
-from tablescrub.operators.nearby import pairs_within
+from tablescrub.operators.nearby import following_nearby, pairs_within
 from tablescrub.operators.ranges import count_in_ranges
 
 D0 = dt.date(2020, 1, 1)
@@ -124,6 +124,23 @@ def test_places_are_found_across_cells_poles_and_the_date_line(spark):
     assert {tuple(r)[:4] for r in got.collect()} == {(*a, *b) for a in left for b in right if metres(a, b) <= 500}
 
 
+def test_pairs_of_near_places_are_summed_up_where_they_meet(spark):
+    rng = random.Random(6)
+    spots = [[(round(40.7 + rng.uniform(0, 0.01), 5), round(-74 + rng.uniform(0, 0.01), 5), rng.randrange(9)) for _ in range(80)] for _ in range(2)]
+    asked = spark.createDataFrame(spots[0], "lat double, lon double, since long")
+    events = spark.createDataFrame([(*s, 2) for s in spots[1]], "lat double, lon double, at long, n long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = following_nearby(asked, events, 500)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = {tuple(r) for r in found.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan.split("SortMergeJoin")[0]
+    after = {a: [at for *e, at in spots[1] if at >= a[2] and metres(a[:2], e) <= 500] for a in spots[0]}
+    assert got == {(*a, 2 * len(found), min(found)) for a, found in after.items() if found}
+
+
 def test_inspections_follow_requests(spark):
     rng = random.Random(5)
 
