@@ -8,9 +8,9 @@ part of the lattice: each can be kept or dropped. The restored words are then
 looked up in a lexicon of telling word beginnings, learnt from labelled
 documents.
 
-Only the fit looks at labels. It learns from a bounded sample of labelled
-rows (``FitOptions.max_rows``); scoring reads every whole text once, in Arrow
-batches, without a shuffle.
+Only the fit looks at labels. It learns from all labelled rows, and only counts
+and sums of bounded size leave Spark; scoring reads every whole text once, in
+Arrow batches, without a shuffle.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescrub.functions.let import let
+from tablescrub.operators.prefilter import maybe_in
 from tablescrub.scratch import Scratch
 
 # What a character of a disguised word may stand for, besides itself.
@@ -56,7 +57,6 @@ _SPLIT_WORDS = r"[\s\p{Punct}]+"
 
 @dataclass(frozen=True)
 class FitOptions:
-    max_rows: int = 20_000  # labelled documents to learn from, chosen by a hash of their id
     min_documents: int = 4  # documents a word beginning must occur in to enter the lexicon
     min_odds: float = 8.0  # how much likelier it must be in toxic documents
     min_surprise: float = 28.0  # log-likelihood ratio against chance; high, as millions of beginnings are tried
@@ -261,23 +261,29 @@ class ToxicityModel:
         return 1.0 / (1.0 + math.exp(-max(-30.0, min(30.0, self.slope * evidence + self.offset))))
 
 
-def _fit_line(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on one feature, by Newton steps with a small ridge."""
+def _fit_line(evidence: DataFrame) -> tuple[float, float]:
+    """Logistic regression of ``y`` on ``x``, by Newton steps with a small
+    ridge. Rows ``(x, y, n)`` count ``n`` times; each step is five sums over them."""
     w = np.array([0.0, 0.0])
-    x = np.stack([evidence, np.ones_like(evidence)], axis=1)
     ridge = np.diag([1e-2, 1e-2])
+    x, n = F.col("x"), F.col("n")
     for _ in range(30):
-        p = 1.0 / (1.0 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - label) + ridge @ w)
+        line = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), x * float(w[0]) + float(w[1])))
+        p = 1.0 / (1.0 + F.exp(-line))
+        curve, miss = p * (1.0 - p) * n, (p - F.col("y")) * n
+        xx, x1, one, gx, g1 = evidence.agg(*[F.sum(c) for c in (curve * x * x, curve * x, curve, miss * x, miss)]).first()
+        step = np.linalg.solve(np.array([[xx, x1], [x1, one]]) + ridge, np.array([gx, g1]) + ridge @ w)
+        w = w - step
+        if np.abs(step).max() < 1e-12:
+            break
     return float(w[0]), float(w[1])
 
 
 def fit_toxicity(labelled: DataFrame, options: FitOptions = FitOptions()) -> ToxicityModel:
     """Learn from a DataFrame ``(text string, toxic int)`` of labelled rows.
 
-    At most ``options.max_rows`` of them are used; pass them in the order of
-    preference or bounded beforehand. Rows with a null text or label teach
-    nothing. Without any toxic row the model scores every text low.
+    All of them are used. Rows with a null text or label teach nothing.
+    Without any toxic row the model scores every text low.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull()).select("text", "toxic")
     parts = F.split(F.lower("text"), _SPLIT_WORDS)
@@ -288,7 +294,8 @@ def fit_toxicity(labelled: DataFrame, options: FitOptions = FitOptions()) -> Tox
         return F.array_min(F.transform(starts, lambda i: F.xxhash64(F.slice(p, i, 3))))
 
     rows = rows.withColumn("sketch", let(parts, sketch)).dropDuplicates(["toxic", "sketch"]).drop("sketch")
-    rows = Scratch(labelled.sparkSession).keep(rows)
+    scratch = Scratch(labelled.sparkSession)
+    rows = scratch.keep(rows)
     words = rows.select("toxic", F.explode(F.array_distinct(parts)).alias("word"))
     # A letter n-gram has at most 27 ** order values, which bounds what the driver gets.
     typed = words.where(F.col("word").rlike("^[a-z]{1,30}$")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
@@ -331,8 +338,8 @@ def fit_toxicity(labelled: DataFrame, options: FitOptions = FitOptions()) -> Tox
     )
     lexicon = {stem: weight for stem, weight in telling.collect()}
     model = ToxicityModel(lexicon, CharModel(options.order, counts), options.beginnings)
-    pairs = score_evidence(rows, model).select("__evidence", "toxic").limit(options.max_rows).toPandas()
-    model.slope, model.offset = _fit_line(pairs["__evidence"].to_numpy(float), (pairs["toxic"] == 1).to_numpy(float))
+    found = score_evidence(rows, model).groupBy(F.col("__evidence").alias("x"), (F.col("toxic") == 1).cast("int").alias("y"))
+    model.slope, model.offset = _fit_line(scratch.keep(found.agg(F.count(F.lit(1)).alias("n"))))
     return model
 
 
@@ -358,17 +365,15 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text_col: str = "text")
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
 
 
-def labelled_rows(documents: DataFrame, labels: DataFrame, options: FitOptions = FitOptions()) -> DataFrame:
-    """``(text, toxic)`` of up to ``options.max_rows`` labelled documents that
-    are not held out. The sample of labels is small by its bound, so it is
-    broadcast to the documents instead of shuffling their texts."""
-    chosen = (
-        labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
-        .select("doc_id", "toxic")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
-        .limit(options.max_rows)
-    )
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+def labelled_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(text, toxic)`` of all labelled documents that are not held out.
+
+    Labels grow with the corpus, so they are not broadcast; texts without a
+    label mostly stay where they are.
+    """
+    chosen = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id")).select("doc_id", "toxic")
+    texts = maybe_in(documents.select("doc_id", "text"), F.col("doc_id"), chosen, F.col("doc_id"))
+    return texts.join(chosen.hint("merge"), "doc_id").select("text", "toxic")
 
 
 def held_out(doc_id: str) -> Column:

@@ -39,6 +39,20 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert model.restore("z0rgl1ng") == "zorgling"
 
 
+def test_toxicity_learns_from_all_labelled_rows(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = docs.select("doc_id", F.lit(0).alias("toxic"))
+    learnt = toxicity.labelled_rows(docs, labels)
+    assert learnt.count() == docs.where(~toxicity.held_out("doc_id")).count() > 20_000
+    # Only rows beyond the first 20,000 are toxic; the insult is made up.
+    rows = spark.range(24_000).select(
+        F.concat(F.lit("plain words number "), "id", F.when(F.col("id") >= 23_000, " zorgling").otherwise("")).alias("text"),
+        (F.col("id") >= 23_000).cast("int").alias("toxic"),
+    )
+    model = toxicity.fit_toxicity(rows)
+    assert model.probability(model.evidence("a zorgling")) > 0.99 and model.probability(0.0) < 0.001
+
+
 def test_edit_distance_and_segments_find_all_near_lines(spark):
     rng = random.Random(2)
     texts = []
