@@ -4,6 +4,7 @@ made-up rows, each against a plain loop or figures worked out by hand."""
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 from tablescrub.jobs import followups, nonprofits, salaries
@@ -36,6 +37,15 @@ def test_dependencies_count_the_rows_to_remove(spark):
     assert {tuple(r)[2:] for r in relations.column_dependencies(df.limit(0)).collect()} == {(0, 0, None)}
 
 
+def test_pairs_of_values_that_occur_once_are_shuffled_once(spark):
+    rows = spark.range(500).selectExpr("id AS a", "id % 250 AS b", "id % 2 AS c")
+    found = relations.column_dependencies(rows)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter \(n#\d+L > 1\)", plan)
+    got = {tuple(r)[:4] for r in found.collect()}
+    assert got == {("a", "b", 500, 0), ("a", "c", 500, 0), ("b", "a", 250, 250), ("b", "c", 250, 0), ("c", "a", 2, 498), ("c", "b", 2, 496)}
+
+
 def test_joinable_columns_compare_distinct_tidy_values(spark):
     left = spark.createDataFrame([(1, " Ab ", "x" * 200, 1.0), (1, "AB", None, 2.0), (2, "", "c", 3.0)], "k int, name string, note string, f double")
     right = spark.createDataFrame([("1", "ab", "X" * 200), ("3", "ab ", "\tc")], "k string, n string, t string")
