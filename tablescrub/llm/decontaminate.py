@@ -15,8 +15,6 @@ whole: only words of documents that share a shingle with an item.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,25 +40,34 @@ def shingles_of(words: Column, size: int = SHINGLE_WORDS) -> Column:
     return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size))))
 
 
-def _fingerprints(weights: DataFrame, by: str) -> DataFrame:
-    """SimHash per ``by`` of rows ``(by, __s, __n)``: a bit is set if the
-    shingles that have it weigh more than half of all."""
-    sums = [F.sum(F.when(F.shiftright("__s", b).bitwiseAND(F.lit(1)) == 1, F.col("__n")).otherwise(0)).alias(f"__b{b}") for b in range(64)]
-    bits = [F.when(2 * F.col(f"__b{b}") > F.col("__total"), F.lit(1 << b if b < 63 else -(1 << 63))).otherwise(F.lit(0).cast("long")) for b in range(64)]
-    print_ = bits[0]
-    for bit in bits[1:]:
-        print_ = print_.bitwiseOR(bit)
-    return weights.groupBy(by).agg(F.sum("__n").alias("__total"), *sums).select(by, "__total", print_.alias("__print"))
+def fingerprint_of(shingles: Column) -> Column:
+    """SimHash of shingles, repeats included: a bit is set if more than half
+    of them have it. One short expression for all bits keeps plans small."""
+
+    def put(found: Column, bit: Column) -> Column:
+        having = F.size(F.filter(shingles, lambda s: F.getbit(s, bit) == 1))
+        return F.when(2 * having > F.size(shingles), found.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))).otherwise(found)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), put)
+
+
+def _fingerprints(df: DataFrame, key: str) -> DataFrame:
+    """``(key, __size, __total, __print)``: how many shingles the words of each
+    row have, and their SimHash."""
+    told = let(let(F.col("__words"), shingles_of), lambda s: F.struct(F.size(s).cast("long").alias("total"), fingerprint_of(s).alias("print")))
+    return df.select(key, "__size", told.alias("__told")).select(key, "__size", F.col("__told.total").alias("__total"), F.col("__told.print").alias("__print"))
 
 
 def _block_values(near: int) -> Column:
     """``(block, value)`` for every value within ``near`` bits of each block."""
-    flips = [sum(1 << b for b in flip) for k in range(near + 1) for flip in combinations(range(_BLOCK_BITS), k)]
-    found = []
-    for block in range(_BLOCKS):
-        own = F.shiftright("__print", block * _BLOCK_BITS).bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1))
-        found += [F.struct(F.lit(block).alias("__block"), own.bitwiseXOR(F.lit(flip)).alias("__value")) for flip in flips]
-    return F.array(*found)
+    last = (1 << _BLOCK_BITS) - 1
+    flips = F.filter(F.sequence(F.lit(0), F.lit(last)), lambda flip: F.bit_count(flip) <= near)
+
+    def values(block: Column) -> Column:
+        own = F.call_function("shiftright", F.col("__print"), block * _BLOCK_BITS).bitwiseAND(F.lit(last))
+        return F.transform(flips, lambda flip: F.struct(block.alias("__block"), own.bitwiseXOR(flip).alias("__value")))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_BLOCKS - 1)), values))
 
 
 def _weighted(df: DataFrame, key: str, words: str) -> DataFrame:
@@ -119,8 +126,8 @@ def find_passages(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", t
     different = cut.dropDuplicates(["__window"]).select("__window", "__size", "__words")
     window_weights = scratch.keep(_weighted(different, "__window", "__words"))
     item_weights = scratch.keep(_weighted(items, "__item", "__words"))
-    found = _fingerprints(window_weights, "__window").join(different.select("__window", "__size"), "__window")
-    known = _fingerprints(item_weights, "__item").join(items.select("__item", "__size"), "__item")
+    found = _fingerprints(different, "__window")
+    known = _fingerprints(items, "__item")
     probes = known.select("__item", "__size", F.col("__print").alias("__item_print"), F.col("__total").alias("__item_total"), F.inline(_block_values(MAX_BITS // _BLOCKS)))
     blocks = found.select("__window", "__size", "__print", "__total", F.inline(_block_values(0)))
     pairs = (
