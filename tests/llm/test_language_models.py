@@ -47,3 +47,17 @@ def test_rare_words_and_pairs_keep_their_own_counts(spark):
         assert r.words == len(text.split())
         assert r.target_loss == pytest.approx(loss_by_hand(text, *target, len(every[1])))
         assert r.background_loss == pytest.approx(loss_by_hand(text, *every, len(every[1])))
+
+
+@pytest.mark.parametrize("share", [1e-6, 0.015, 1.1])
+def test_scores_do_not_depend_on_which_words_are_frequent(spark, monkeypatch, share):
+    rng = random.Random(11)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 90}" for _ in range(40)) for _ in range(30)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(ce, "COMMON_SHARE", share)
+    scored = ce.score_difference(df, ce.fit_models(df.where("doc_id < 6"), df)).collect()
+    target, every = counts_of(texts[:6]), counts_of(texts)
+    assert len(scored) == len(texts)
+    for r in scored:
+        assert r.target_loss == pytest.approx(loss_by_hand(texts[r.doc_id], *target, len(every[1])))
+        assert r.background_loss == pytest.approx(loss_by_hand(texts[r.doc_id], *every, len(every[1])))
