@@ -149,6 +149,29 @@ def test_short_and_edited_paragraphs_are_found_in_other_surroundings(spark):
     assert len(expected - found) <= 2
 
 
+def test_passages_alike_within_one_text_are_not_compared_again(spark, monkeypatch):
+    kept = []
+
+    class Counted(passages.Scratch):
+        def keep(self, df):
+            kept.append(super().keep(df))
+            return kept[-1]
+
+    monkeypatch.setattr(passages, "Scratch", Counted)
+    rng = random.Random(4)
+    own = [[f"{w}{rng.randrange(10**6)}" for w in prose(rng, 400).split()] for _ in range(40)]
+    # Text 40 copies a paragraph of text 0; the paragraph's neighbour in text 0 is nearly the same.
+    paragraph = own[0][:40]
+    texts = [" ".join(words) for words in own]
+    texts[0] = "\n".join([" ".join(paragraph), " ".join([*paragraph, "more"]), texts[0]])
+    texts.append(" ".join(paragraph))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.words) for r in passages.repeated_passages(df).collect()}
+    assert {(0, 0, 40), (0, 40, 41), (40, 0, 40)} <= found and {doc for doc, _, _ in found} == {0, 40}
+    units, compared = kept[0], [t for t in kept if t.columns == ["__key", "__p", "__size"]]
+    assert units.count() > 1000 and [t.count() < 50 for t in compared] == [True]
+
+
 def test_packing_round_trip(spark):
     folder = os.environ["TOKENIZER_DIR"]
     ranks = os.path.join(folder, packing.RANKS_FILE)
